@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fixed_text(values: pd.Series, digits: pd.Series) -> pd.Series:
@@ -21,7 +22,7 @@ def _fixed_text(values: pd.Series, digits: pd.Series) -> pd.Series:
     )
 
 
-fixed_text_udf = F.pandas_udf(_fixed_text, "string")
+fixed_text_udf = F.pandas_udf(_fixed_text, T.StringType())
 
 
 def fixed(value: Column, digits: int) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 # adaptive execution for skew and partition sizing.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,7 +35,6 @@ def apply_session_defaults(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on (safe on an existing session)."""
     for key in (
         "spark.sql.session.timeZone",
-        "spark.sql.timestampType",
         "spark.sql.adaptive.enabled",
         "spark.sql.execution.arrow.pyspark.enabled",
     ):
