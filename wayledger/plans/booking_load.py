@@ -358,3 +358,20 @@ def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row accounting per load batch for customers and bookings."""
     return load_batch_audit_from(loaded(spark, data_dir))
+
+
+def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked and travel times of each raw booking row, with unparseable-text flags."""
+    checked = booking_rules(RawTables(spark, data_dir).bookings)
+    return checked.select(
+        "line_no", "booking_id", F.col("booked").alias("booked_ts"), F.col("travel").alias("travel_ts"),
+        F.col("booked_bad").alias("bad_booked_ts"), F.col("travel_bad").alias("bad_travel_ts"),
+    )
+
+
+def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount of each raw booking row as decimal XAF, with an unparseable-text flag."""
+    checked = booking_rules(RawTables(spark, data_dir).bookings)
+    return checked.select(
+        "line_no", "booking_id", F.col("amount").alias("amount_xaf"), F.col("amount_bad").alias("bad_amount")
+    )
