@@ -1,77 +1,82 @@
 """Column expressions for the cleaning rules shared by every job.
 
-All rules are plain Catalyst expressions (regex + ``try_make_timestamp_ntz`` +
-decimal casts), so they stay inside whole-stage code generation and need no
-Python UDF.
+All rules are plain Catalyst expressions (regex, split, arithmetic date
+checks and decimal casts), so they stay inside whole-stage code generation and
+need no Python UDF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ISO date with an optional ' HH:mm', ' HH:mm:ss' (a 'THH:mm:ss' form is
-# normalised to the blank form first).
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
-_ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-# Slash date, month or day first, optional ' H:mm' or ' H:mm:ss'.
-_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-_DIGITS = r"^[0-9]+$"
+# Text layouts accepted by the timestamp rule.  ISO: yyyy-MM-dd with an
+# optional ' HH:mm', ' HH:mm:ss' or 'THH:mm:ss'; slash: M/d/yyyy (month or
+# day first) with an optional ' H:mm' or ' H:mm:ss'.
+_ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?|T[0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_SLASH = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
+_DIGITS = "^[0-9]+$"
 # Largest epoch second a timestamp can hold (9999-12-31 23:59:59).
 _MAX_EPOCH_SECONDS = 253402300799
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+# Days per month, January to December, in a common year.
+_MONTH_DAYS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
 
-def _group(text: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    part = F.regexp_extract(text, pattern, idx)
-    value = F.when(part != "", part.cast("int"))
-    return F.coalesce(value, F.lit(default)) if default is not None else value
-
-
-def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # make_timestamp accepts second 60 as "next minute"; the text rule does not.
-    return F.when(s < 60, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+def _checked_ts_sql(y: str, mo: str, d: str, h: str, mi: str, s: str) -> str:
+    """SQL for the timestamp of valid calendar parts, else null.  Validity is
+    checked arithmetically, so invalid text never raises inside the engine."""
+    days = ", ".join(str(n) for n in _MONTH_DAYS)
+    leap = f"(({y} % 4 = 0 AND {y} % 100 <> 0) OR {y} % 400 = 0)"
+    month_days = f"(element_at(array({days}), {mo}) + CASE WHEN {mo} = 2 AND {leap} THEN 1 ELSE 0 END)"
+    return (
+        f"CASE WHEN {y} BETWEEN 1 AND 9999 AND {mo} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {month_days}"
+        f" AND {h} BETWEEN 0 AND 23 AND {mi} BETWEEN 0 AND 59 AND {s} BETWEEN 0 AND 59"
+        f" THEN make_timestamp_ntz({y}, {mo}, {d}, {h}, {mi}, {s}) END"
+    )
 
 
-def parse_text_timestamp(raw: Column) -> tuple[Column, Column]:
-    """Read mixed timestamp text; return ``(timestamp_ntz, is_unparseable)``.
+def with_timestamp(df: DataFrame, src: str, out: str, bad: str | None = None) -> DataFrame:
+    """Add ``out`` (timestamp_ntz) read from the text column ``src`` by the rule below,
+    and optionally ``bad``, true when non-empty text cannot be read.
 
     Rule: surrounding blanks trimmed; null or empty -> null (not flagged);
-    all digits -> epoch seconds; ``yyyy-MM-dd[ HH:mm[:ss]|THH:mm:ss]``;
-    ``M/d/yyyy[ H:mm[:ss]]`` month first, day first when month first is no
-    valid date; anything else -> null and flagged.  No time of day = midnight.
+    all digits -> that many seconds after 1970-01-01 00:00:00;
+    ``yyyy-MM-dd[ HH:mm[:ss]|THH:mm:ss]``; ``M/d/yyyy[ H:mm[:ss]]`` read month
+    first, day first when month first is no valid date; anything else -> null
+    and flagged.  No time of day means midnight.
+
+    The text is trimmed and split into its numbers once, in their own
+    projection steps, so each row is scanned a fixed number of times and the
+    generated code stays small.
     """
-    text = F.trim(raw.cast("string"))
-    empty = text.isNull() | (text == "")
-
-    digits = text.rlike(_DIGITS)
-    seconds = F.when(digits & (F.length(text) <= 12), text.cast("long"))
-    epoch_ts = F.when(
-        seconds <= _MAX_EPOCH_SECONDS, F.timestamp_add("SECOND", seconds, _EPOCH)
+    tmp = f"_wl_{out}"
+    text, parts = f"`{tmp}_text`", f"`{tmp}_parts`"
+    nums = [f"{tmp}_{i}" for i in range(6)]
+    staged = df.withColumn(f"{tmp}_text", F.expr(f"trim(CAST(`{src}` AS STRING))"))
+    staged = staged.withColumn(
+        f"{tmp}_parts",
+        F.expr(f"CASE WHEN {text} RLIKE '{_ISO}' OR {text} RLIKE '{_SLASH}' THEN split({text}, '[^0-9]+') END"),
     )
-
-    iso_text = F.when(text.rlike(_ISO_T), F.regexp_replace(text, "T", " ")).otherwise(text)
-    iso_ts = F.when(
-        iso_text.rlike(_ISO),
-        _make_ts(
-            _group(iso_text, _ISO, 1), _group(iso_text, _ISO, 2), _group(iso_text, _ISO, 3),
-            _group(iso_text, _ISO, 4, 0), _group(iso_text, _ISO, 5, 0), _group(iso_text, _ISO, 6, 0),
-        ),
-    )
-
-    first, second = _group(text, _SLASH, 1), _group(text, _SLASH, 2)
-    year = _group(text, _SLASH, 3)
-    hh, mi, ss = _group(text, _SLASH, 4, 0), _group(text, _SLASH, 5, 0), _group(text, _SLASH, 6, 0)
-    slash_ts = F.when(
-        text.rlike(_SLASH),
-        F.coalesce(_make_ts(year, first, second, hh, mi, ss), _make_ts(year, second, first, hh, mi, ss)),
-    )
-
-    parsed = F.when(empty, F.lit(None).cast("timestamp_ntz")).when(digits, epoch_ts).otherwise(
-        F.coalesce(iso_ts, slash_ts)
+    staged = staged.withColumns(
+        {n: F.expr(f"TRY_CAST(try_element_at({parts}, {i + 1}) AS INT)") for i, n in enumerate(nums)}
     )
-    bad = ~empty & parsed.isNull()
-    return parsed, bad
+    a, b, c = (f"`{n}`" for n in nums[:3])
+    h, mi, s = (f"coalesce(`{n}`, 0)" for n in nums[3:])
+    seconds = f"CASE WHEN length({text}) <= 12 THEN CAST({text} AS BIGINT) END"
+    parsed = f"""
+        CASE
+          WHEN {text} IS NULL OR {text} = '' THEN CAST(NULL AS TIMESTAMP_NTZ)
+          WHEN {text} RLIKE '{_DIGITS}' THEN
+            CASE WHEN {seconds} <= {_MAX_EPOCH_SECONDS}
+                 THEN timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ'1970-01-01 00:00:00') END
+          WHEN {text} RLIKE '{_ISO}' THEN {_checked_ts_sql(a, b, c, h, mi, s)}
+          WHEN {text} RLIKE '{_SLASH}' THEN coalesce({_checked_ts_sql(c, a, b, h, mi, s)},
+                                                    {_checked_ts_sql(c, b, a, h, mi, s)})
+        END"""
+    staged = staged.withColumn(out, F.expr(parsed))
+    if bad:
+        staged = staged.withColumn(bad, F.expr(f"NOT ({text} IS NULL OR {text} = '') AND `{out}` IS NULL"))
+    return staged.drop(f"{tmp}_text", f"{tmp}_parts", *nums)
 
 
 def parse_money(raw: Column) -> tuple[Column, Column]:

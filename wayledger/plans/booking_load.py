@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.functions.parsing import parse_money, parse_text_timestamp
+from wayledger.functions.parsing import parse_money, with_timestamp
 from wayledger.operators.relational import broadcast_if_small, failed_rules, keep_first
 from wayledger.sources.tables import RawTables
 
@@ -94,21 +94,19 @@ def quarantine_routes_from(raw_routes: DataFrame) -> DataFrame:
 
 def booking_rules(raw_bookings: DataFrame) -> DataFrame:
     """Raw bookings with parsed times and amount plus their bad-text flags."""
-    booked, booked_bad = parse_text_timestamp(F.col("booked_ts"))
-    travel, travel_bad = parse_text_timestamp(F.col("travel_ts"))
     amount, amount_bad = parse_money(F.col("amount_xaf"))
-    return raw_bookings.withColumns(
-        {
-            "booked": booked, "booked_bad": booked_bad,
-            "travel": travel, "travel_bad": travel_bad,
-            "amount": amount, "amount_bad": amount_bad,
-        }
-    )
+    df = with_timestamp(raw_bookings, "booked_ts", "booked", "booked_bad")
+    df = with_timestamp(df, "travel_ts", "travel", "travel_bad")
+    return df.withColumns({"amount": amount, "amount_bad": amount_bad})
 
 
 def bookings_checked(raw_bookings: DataFrame, loaded_routes: DataFrame) -> DataFrame:
-    """Every raw booking row with ``reasons`` for the load (route must be a loaded route)."""
-    known = broadcast_if_small(loaded_routes.select("route_id").withColumn("_route_known", F.lit(True)))
+    """Every raw booking row with ``reasons`` for the load (route must be a loaded route).
+
+    ``loaded_routes`` may carry a broadcast hint (see ``LoadedTables.routes``);
+    without one the planner chooses the join by its own size estimate.
+    """
+    known = loaded_routes.select("route_id").withColumn("_route_known", F.lit(True))
     df = booking_rules(raw_bookings).join(known, "route_id", "left")
     rules = {
         "length_booking_id": _longer("booking_id", 9),
@@ -152,8 +150,8 @@ def quarantine_bookings_from(raw_bookings: DataFrame, loaded_routes: DataFrame)
 
 
 def customers_checked(raw_customers: DataFrame) -> DataFrame:
-    signed, signed_bad = parse_text_timestamp(F.col("signed_up_on"))
-    df = raw_customers.withColumns({"signed": F.to_date(signed), "signed_bad": signed_bad})
+    df = with_timestamp(raw_customers, "signed_up_on", "signed", "signed_bad")
+    df = df.withColumn("signed", F.to_date("signed"))
     rules = {
         "length_customer_id": _longer("customer_id", 8),
         "length_home_city": _longer("home_city", 10),
@@ -209,8 +207,9 @@ class LoadedTables:
 
     @property
     def routes(self) -> DataFrame:
+        """Loaded routes, hinted for broadcast once their row count is checked."""
         if self._routes is None:
-            self._routes = load_routes_from(self.raw.routes)
+            self._routes = broadcast_if_small(load_routes_from(self.raw.routes))
         return self._routes
 
     @property
@@ -375,3 +374,14 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(
         "line_no", "booking_id", F.col("amount").alias("amount_xaf"), F.col("amount_bad").alias("bad_amount")
     )
+
+
+def quarantine_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw route rows the routes load rejects, each with every failed rule."""
+    return quarantine_routes_from(RawTables(spark, data_dir).routes)
+
+
+def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer rows the customers load rejects, each with every failed rule."""
+    checked = customers_checked(RawTables(spark, data_dir).customers)
+    return checked.where(F.size("reasons") > 0).select("line_no", "customer_id", "load_batch", "reasons")

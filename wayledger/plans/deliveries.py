@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.functions.parsing import parse_text_timestamp, truthy_flag
+from wayledger.functions.parsing import truthy_flag, with_timestamp
 from wayledger.operators.ordering import with_global_position
 from wayledger.operators.relational import broadcast_if_small, keep_first
 from wayledger.session import new_output_dir
@@ -50,17 +50,14 @@ def dedupe_deliveries_from(raw: DataFrame) -> DataFrame:
 
 
 def clean_deliveries_from(raw: DataFrame) -> DataFrame:
-    requested, _ = parse_text_timestamp(F.col("requested_at"))
-    return dedupe_deliveries_from(raw).withColumns(
-        {"requested_at": requested, "raining": truthy_flag(F.col("raining"))}
-    ).select(*CLEAN_DELIVERY_COLUMNS)
+    deduped = dedupe_deliveries_from(raw).withColumnRenamed("requested_at", "_requested_text")
+    parsed = with_timestamp(deduped, "_requested_text", "requested_at")
+    return parsed.withColumn("raining", truthy_flag(F.col("raining"))).select(*CLEAN_DELIVERY_COLUMNS)
 
 
 def clean_riders_from(raw: DataFrame) -> DataFrame:
-    joined, _ = parse_text_timestamp(F.col("joined_on"))
-    return raw.select(
-        "line_no", "rider_id", joined.alias("joined_on"), "vehicle", "experience_months", "home_zone"
-    )
+    parsed = with_timestamp(raw.withColumnRenamed("joined_on", "_joined_text"), "_joined_text", "joined_on")
+    return parsed.select("line_no", "rider_id", "joined_on", "vehicle", "experience_months", "home_zone")
 
 
 def clean_zones_from(raw: DataFrame) -> DataFrame:
