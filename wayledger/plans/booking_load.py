@@ -385,3 +385,123 @@ def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw customer rows the customers load rejects, each with every failed rule."""
     checked = customers_checked(RawTables(spark, data_dir).customers)
     return checked.where(F.size("reasons") > 0).select("line_no", "customer_id", "load_batch", "reasons")
+
+
+# ---------------------------------------------------------------- SQL cross-check
+#
+# The same load written as one DuckDB query over the raw tables (registered as
+# views under their own names).  It shares no code with the Spark plan above,
+# so tests can compare the two engines row for row.
+
+_SQL_ISO = [
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%dT%H:%M:%S"),
+]
+_SQL_SLASH = [
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", ""),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}", " %H:%M"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}", " %H:%M:%S"),
+]
+
+
+def sql_text_timestamp(col: str) -> str:
+    """DuckDB expression reading mixed timestamp text (the same rule as ``with_timestamp``)."""
+    t = f"trim({col})"
+    arms = [
+        f"WHEN {t} IS NULL OR {t} = '' THEN NULL",
+        f"WHEN regexp_full_match({t}, '[0-9]+') THEN CASE WHEN length({t}) <= 12 "
+        f"AND CAST({t} AS BIGINT) <= 253402300799 THEN TIMESTAMP '1970-01-01' + to_seconds(CAST({t} AS BIGINT)) END",
+    ]
+    arms += [f"WHEN regexp_full_match({t}, '{rx}') THEN try_strptime({t}, '{fmt}')" for rx, fmt in _SQL_ISO]
+    arms += [
+        f"WHEN regexp_full_match({t}, '{rx}') THEN coalesce(try_strptime({t}, '%m/%d/%Y{tail}'), "
+        f"try_strptime({t}, '%d/%m/%Y{tail}'))"
+        for rx, tail in _SQL_SLASH
+    ]
+    return "CASE " + " ".join(arms) + " END"
+
+
+def sql_text_timestamp_bad(col: str) -> str:
+    return f"(trim({col}) IS NOT NULL AND trim({col}) <> '' AND ({sql_text_timestamp(col)}) IS NULL)"
+
+
+def sql_money(col: str) -> str:
+    kept = f"regexp_replace({col}, '[^0-9.-]', '', 'g')"
+    return (
+        f"CASE WHEN {col} IS NULL OR {kept} = '' THEN CAST(0 AS DECIMAL(18,2)) "
+        f"WHEN regexp_full_match({kept}, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST({kept} AS DECIMAL(18,2)) END"
+    )
+
+
+def sql_money_bad(col: str) -> str:
+    return f"({col} IS NOT NULL AND ({sql_money(col)}) IS NULL)"
+
+
+LOADED_TABLES_SQL = f"""
+WITH r AS (
+  SELECT *, {sql_money('base_fare_xaf')} AS fare, {sql_money_bad('base_fare_xaf')} AS fare_bad FROM routes
+), r_valid AS (
+  SELECT * FROM r
+  WHERE agency IS NOT NULL AND NOT fare_bad
+    AND coalesce(length(route_id) <= 6, TRUE) AND coalesce(length(agency) <= 30, TRUE)
+    AND coalesce(length(origin_city) <= 20, TRUE) AND coalesce(length(destination_city) <= 20, TRUE)
+    AND coalesce(length(vehicle_class) <= 10, TRUE) AND coalesce(distance_km > 0, TRUE)
+    AND coalesce(fare >= 0, TRUE) AND coalesce(daily_departures >= 0, TRUE)
+    AND coalesce(origin_city <> destination_city, TRUE)
+), loaded_routes AS (
+  SELECT route_id, agency, origin_city, destination_city, distance_km, fare AS base_fare_xaf,
+         vehicle_class, daily_departures
+  FROM (SELECT *, row_number() OVER (PARTITION BY route_id ORDER BY line_no) AS rn FROM r_valid)
+  WHERE rn = 1
+), b AS (
+  SELECT *, {sql_text_timestamp('booked_ts')} AS booked, {sql_text_timestamp_bad('booked_ts')} AS booked_bad,
+         {sql_text_timestamp('travel_ts')} AS travel, {sql_text_timestamp_bad('travel_ts')} AS travel_bad,
+         {sql_money('amount_xaf')} AS amount, {sql_money_bad('amount_xaf')} AS amount_bad
+  FROM bookings
+), b_valid AS (
+  SELECT * FROM b
+  WHERE customer_id IS NOT NULL AND NOT booked_bad AND NOT travel_bad AND NOT amount_bad
+    AND route_id IN (SELECT route_id FROM loaded_routes)
+    AND coalesce(length(booking_id) <= 9, TRUE) AND coalesce(length(customer_id) <= 8, TRUE)
+    AND coalesce(amount >= 0, TRUE) AND coalesce(seats > 0, TRUE)
+    AND coalesce(length(channel) <= 15, TRUE) AND coalesce(length(status) <= 10, TRUE)
+), loaded_bookings AS (
+  SELECT booking_id, customer_id, route_id, booked AS booked_ts, travel AS travel_ts, seats,
+         amount AS amount_xaf, channel, status, load_batch
+  FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY load_batch, line_no) AS rn FROM b_valid)
+  WHERE rn = 1
+), c AS (
+  SELECT *, CAST({sql_text_timestamp('signed_up_on')} AS DATE) AS signed,
+         {sql_text_timestamp_bad('signed_up_on')} AS signed_bad
+  FROM customers
+), c_events AS (
+  SELECT customer_id, load_batch, 0 AS kind, line_no, home_city, signed AS signed_up_on, segment,
+         loyalty_tier, preferred_channel
+  FROM c
+  WHERE NOT signed_bad AND coalesce(length(customer_id) <= 8, TRUE) AND coalesce(length(home_city) <= 10, TRUE)
+    AND coalesce(length(segment) <= 20, TRUE) AND coalesce(length(loyalty_tier) <= 10, TRUE)
+    AND coalesce(length(preferred_channel) <= 15, TRUE)
+  UNION ALL
+  SELECT DISTINCT customer_id, load_batch, 1, 0, 'UNKNOWN', CAST(NULL AS DATE), 'UNKNOWN', 'UNKNOWN', 'UNKNOWN'
+  FROM b_valid
+), loaded_customers AS (
+  SELECT customer_id, home_city, signed_up_on, segment, loyalty_tier, preferred_channel,
+         kind = 1 AS is_placeholder, load_batch
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY load_batch, kind, line_no) AS rn
+        FROM c_events)
+  WHERE rn = 1
+)
+"""
+
+LOAD_ROUTES_SQL = LOADED_TABLES_SQL + "SELECT * FROM loaded_routes"
+LOAD_BOOKINGS_SQL = LOADED_TABLES_SQL + "SELECT * FROM loaded_bookings"
+LOAD_CUSTOMERS_SQL = LOADED_TABLES_SQL + "SELECT * FROM loaded_customers"
+PARSE_TIMESTAMPS_SQL = LOADED_TABLES_SQL + (
+    "SELECT line_no, booking_id, booked AS booked_ts, travel AS travel_ts, booked_bad AS bad_booked_ts, "
+    "travel_bad AS bad_travel_ts FROM b"
+)
+PARSE_AMOUNTS_SQL = LOADED_TABLES_SQL + (
+    "SELECT line_no, booking_id, amount AS amount_xaf, amount_bad AS bad_amount FROM b"
+)
