@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.plans.deliveries import delivery_tables, holdout_deliveries
+from wayledger.plans.deliveries import CLEAN_DELIVERIES_CTE, delivery_tables, holdout_deliveries
 from wayledger.sources.tables import RawTables
 
 INCUMBENT_VERSION = "incumbent_v1.4.2"
@@ -157,3 +157,51 @@ def model_comparison_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incumbent and each shadow challenger measured on the same holdout deliveries."""
     raw = RawTables(spark, data_dir)
     return model_comparison_metrics_from(delivery_tables(spark, data_dir).clean, raw.shadow_scores)
+
+
+# ---------------------------------------------------------------- SQL cross-checks (DuckDB)
+
+_METRICS_SQL = """count(*) AS n_rows, avg(ae) AS mae, sqrt(avg(ae * ae)) AS rmse, median(ae) AS median_ae,
+       100.0 * count(*) FILTER (WHERE ae > 10) / count(*) AS pct_over_10"""
+
+INCUMBENT_PREDICTION_SQL = CLEAN_DELIVERIES_CTE + """
+SELECT delivery_id,
+       CAST(round(CAST((10 + 3.5 * coalesce(distance_km, 0)) * CASE WHEN coalesce(raining, 0) = 1 THEN 1.25 ELSE 1 END
+                       AS DECIMAL(20,6)), 2) AS DOUBLE) AS prediction_minutes
+FROM clean
+"""
+OVERALL_METRICS_SQL = CLEAN_DELIVERIES_CTE + f"""
+SELECT {_METRICS_SQL} FROM (SELECT abs(actual_minutes - predicted_minutes_v1) AS ae FROM clean)
+"""
+_SEGMENTS_SQL = """
+, seg AS (
+  SELECT 'distance_bucket' AS dimension, CAST(CAST(floor(distance_km / 5) AS DOUBLE) AS VARCHAR) AS segment_value, ae FROM e
+  UNION ALL SELECT 'hour_of_day', CAST(hour(requested_at) AS VARCHAR), ae FROM e
+  UNION ALL SELECT 'package_type', package_type, ae FROM e
+  UNION ALL SELECT 'raining', CAST(raining AS VARCHAR), ae FROM e
+  UNION ALL SELECT 'pickup_zone', pickup_zone, ae FROM e
+)
+"""
+SEGMENT_METRICS_SQL = CLEAN_DELIVERIES_CTE + """
+, e AS (SELECT *, abs(actual_minutes - predicted_minutes_v1) AS ae FROM clean)
+""" + _SEGMENTS_SQL + f"""
+SELECT dimension, segment_value, {_METRICS_SQL}
+FROM seg WHERE segment_value IS NOT NULL GROUP BY dimension, segment_value
+"""
+MODEL_COMPARISON_METRICS_SQL = CLEAN_DELIVERIES_CTE + f"""
+, holdout AS (SELECT * FROM split WHERE split = 'test')
+, latest AS (
+  SELECT delivery_id, model_version, predicted_minutes FROM (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id, model_version
+                                 ORDER BY scored_at DESC, predicted_minutes DESC NULLS LAST) AS rn
+    FROM shadow_scores) WHERE rn = 1
+)
+, pairs AS (
+  SELECT 'incumbent_v1.4.2' AS model_version, abs(actual_minutes - predicted_minutes_v1) AS ae
+  FROM holdout WHERE predicted_minutes_v1 IS NOT NULL
+  UNION ALL
+  SELECT l.model_version, abs(h.actual_minutes - l.predicted_minutes)
+  FROM holdout h JOIN latest l ON h.delivery_id = l.delivery_id WHERE l.predicted_minutes IS NOT NULL
+)
+SELECT model_version, {_METRICS_SQL} FROM pairs GROUP BY model_version
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.parsing import truthy_flag, with_timestamp
+from wayledger.plans.booking_load import sql_text_timestamp as _sql_ts
 from wayledger.operators.ordering import with_global_position
 from wayledger.operators.relational import broadcast_if_small, keep_first
 from wayledger.session import new_output_dir
@@ -189,3 +190,55 @@ def prepare_delivery_data(spark: SparkSession, data_dir: str, out_dir: str | Non
             .csv(os.path.join(target, part))
         )
     return prepared
+
+
+# ---------------------------------------------------------------- SQL cross-checks (DuckDB)
+
+
+
+
+def sql_flag(col: str) -> str:
+    """DuckDB form of the yes/no flag rule."""
+    return (
+        f"CASE WHEN upper({col}) IN ('TRUE', 'YES', '1') THEN 1 "
+        f"WHEN upper({col}) IN ('FALSE', 'NO', '0') THEN 0 END"
+    )
+
+
+CLEAN_DELIVERIES_CTE = f"""
+WITH dd AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY line_no) AS rn FROM deliveries) WHERE rn = 1
+), clean AS (
+  SELECT delivery_id, {_sql_ts('requested_at')} AS requested_at, rider_id, pickup_zone, dropoff_zone,
+         distance_km, package_type, {sql_flag('raining')} AS raining, actual_minutes, predicted_minutes_v1,
+         model_version
+  FROM dd
+), clean_riders AS (
+  SELECT line_no, rider_id, {_sql_ts('joined_on')} AS joined_on, vehicle, experience_months, home_zone
+  FROM riders
+), clean_zones AS (
+  SELECT zone, congestion_index, CAST(tarred_share_pct AS DOUBLE) AS tarred_share_pct,
+         {sql_flag('market_zone')} AS market_zone
+  FROM zones
+), enriched AS (
+  SELECT c.*, r.joined_on, r.vehicle, r.experience_months, r.home_zone, p.zone, p.congestion_index,
+         p.tarred_share_pct, p.market_zone, q.congestion_index AS congestion_index_dropoff,
+         q.tarred_share_pct AS tarred_share_pct_dropoff, q.market_zone AS market_zone_dropoff
+  FROM clean c
+  LEFT JOIN clean_riders r ON c.rider_id = r.rider_id
+  LEFT JOIN clean_zones p ON c.pickup_zone = p.zone
+  LEFT JOIN clean_zones q ON c.dropoff_zone = q.zone
+), split AS (
+  SELECT *, CASE WHEN row_number() OVER (ORDER BY requested_at ASC NULLS LAST, delivery_id) - 1
+                      < floor(count(*) OVER () * 0.8) THEN 'train' ELSE 'test' END AS split
+  FROM clean
+)
+"""
+
+DEDUPE_DELIVERIES_SQL = CLEAN_DELIVERIES_CTE + "SELECT * FROM dd"
+CLEAN_DELIVERIES_SQL = CLEAN_DELIVERIES_CTE + "SELECT * FROM clean"
+CLEAN_RIDERS_SQL = CLEAN_DELIVERIES_CTE + "SELECT * FROM clean_riders"
+CLEAN_ZONES_SQL = CLEAN_DELIVERIES_CTE + "SELECT * FROM clean_zones"
+ENRICH_DELIVERIES_SQL = CLEAN_DELIVERIES_CTE + "SELECT * FROM enriched"
+CHRONOLOGICAL_SPLIT_SQL = CLEAN_DELIVERIES_CTE + "SELECT delivery_id, requested_at, split FROM split"

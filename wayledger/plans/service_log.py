@@ -322,3 +322,119 @@ def rollback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input-drift verdict after each routing decision (last 100 against the baseline)."""
     return drift_alerts_from(parsed_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- SQL cross-checks (DuckDB)
+
+
+def _json_field(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "double":
+        return f"CASE WHEN json_type(p, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(p, {path}) AS DOUBLE) END"
+    if kind == "int":
+        return f"CASE WHEN json_type(p, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(p, {path}) AS INTEGER) END"
+    if kind == "bool":
+        return f"CASE WHEN json_type(p, {path}) = 'BOOLEAN' THEN CAST(json_extract(p, {path}) AS BOOLEAN) END"
+    return f"CASE WHEN json_type(p, {path}) = 'VARCHAR' THEN json_extract_string(p, {path}) END"
+
+
+_ROUTING_KINDS = {
+    "distance_km": "double", "hour_of_day": "int", "raining": "int", "routed_to_challenger": "bool",
+    "prediction_minutes": "double", "routing_reason": "string", "latency_ms": "double",
+}
+_OUTCOME_KINDS = {"delivery_id": "string", "actual_minutes": "double", "predicted_minutes": "double", "absolute_error": "double"}
+
+PARSED_LOG_CTE = """
+WITH k AS (
+  SELECT line_no, line,
+         CASE WHEN contains(line, 'ROUTING_DECISION:') THEN 'routing'
+              WHEN contains(line, 'GROUND_TRUTH:') THEN 'ground_truth' END AS kind
+  FROM service_log
+), m AS (
+  SELECT *, CASE kind WHEN 'routing' THEN 'ROUTING_DECISION: ' ELSE 'GROUND_TRUTH: ' END AS marker FROM k
+  WHERE kind IS NOT NULL
+), pl AS (
+  SELECT line_no, kind, trim(substr(line, strpos(line, marker) + length(marker))) AS p
+  FROM m WHERE strpos(line, marker) > 0
+), log AS (
+  SELECT line_no, kind, """ + _json_field("timestamp", "double") + """ AS event_ts,
+         """ + _json_field("model_version", "string") + """ AS model_version,
+         """ + ",\n         ".join(
+    f"CASE WHEN kind = 'routing' THEN {_json_field(n, t)} END AS {n}" for n, t in _ROUTING_KINDS.items()
+) + """,
+         """ + ",\n         ".join(
+    f"CASE WHEN kind = 'ground_truth' THEN {_json_field(n, t)} END AS {n}" for n, t in _OUTCOME_KINDS.items()
+) + """
+  FROM pl WHERE starts_with(p, '{') AND json_valid(p)
+), r AS (SELECT *, coalesce(model_version, 'unknown') AS mv FROM log WHERE kind = 'routing')
+, g AS (SELECT *, coalesce(model_version, 'unknown') AS mv FROM log WHERE kind = 'ground_truth')
+"""
+
+
+def _rank_stats_sql(source: str, value: str) -> str:
+    return PARSED_LOG_CTE + f"""
+, v AS (SELECT mv, list_sort(list(coalesce({value}, 0.0))) AS xs FROM {source} GROUP BY mv)
+SELECT mv AS model_version, len(xs) AS n, list_avg(xs) AS mean,
+       xs[CAST(floor(len(xs) * 0.50) AS BIGINT) + 1] AS p50,
+       xs[CAST(floor(len(xs) * 0.95) AS BIGINT) + 1] AS p95,
+       xs[CAST(floor(len(xs) * 0.99) AS BIGINT) + 1] AS p99,
+       xs[1] AS min, xs[len(xs)] AS max
+FROM v
+"""
+
+
+PARSE_SERVICE_LOG_SQL = PARSED_LOG_CTE + "SELECT * FROM log"
+TRAFFIC_SPLIT_SQL = PARSED_LOG_CTE + """
+SELECT mv AS model_version, count(*) AS predictions, 100.0 * count(*) / (SELECT count(*) FROM r) AS share_pct
+FROM r GROUP BY mv
+"""
+LATENCY_PERCENTILES_SQL = _rank_stats_sql("r", "latency_ms")
+ERROR_PERCENTILES_SQL = _rank_stats_sql("g", "absolute_error")
+PREDICTION_DISTRIBUTION_SQL = PARSED_LOG_CTE + """
+, b AS (SELECT CAST(floor(coalesce(prediction_minutes, 0.0) / 5) * 5 AS BIGINT) AS b FROM r)
+SELECT CAST(b AS VARCHAR) || '-' || CAST(b + 5 AS VARCHAR) AS bucket, count(*) AS predictions,
+       100.0 * count(*) / (SELECT count(*) FROM r) AS share_pct
+FROM b GROUP BY b
+"""
+OUTCOME_ERROR_CHECK_SQL = PARSED_LOG_CTE + """
+SELECT line_no, delivery_id, absolute_error AS logged_error, abs(actual_minutes - predicted_minutes) AS recomputed_error,
+       CASE WHEN absolute_error IS NOT NULL AND abs(actual_minutes - predicted_minutes) IS NOT NULL
+            THEN abs(absolute_error - abs(actual_minutes - predicted_minutes)) <= 0.0001 END AS consistent
+FROM g
+"""
+DRIFT_BASELINE_SQL = PARSED_LOG_CTE + """
+, lo AS (SELECT min(event_ts) AS t0 FROM r)
+SELECT count(*) AS n_records, avg(distance_km) AS distance_km_mean, CAST(avg(hour_of_day) AS DOUBLE) AS hour_of_day_mean
+FROM r, lo WHERE event_ts >= t0 AND event_ts < t0 + 604800
+"""
+ROLLBACK_ALERTS_SQL = PARSED_LOG_CTE + """
+, c AS (
+  SELECT line_no, row_number() OVER (ORDER BY line_no) AS k,
+         avg(absolute_error) OVER (ORDER BY line_no ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS mae
+  FROM g WHERE model_version = 'challenger_lgbm_v1' AND absolute_error IS NOT NULL
+)
+SELECT line_no, k AS records_so_far, CASE WHEN k >= 100 THEN mae END AS mae_last_100,
+       k >= 100 AND mae >= 9.5 AS rollback_triggered,
+       CASE WHEN k < 100 THEN printf('Insufficient challenger data: %d/100 deliveries', k)
+            WHEN mae >= 9.5 THEN printf('ROLLBACK_TRIGGERED: MAE %.2fmin exceeds 9.5min threshold', mae)
+            ELSE printf('MAE %.2fmin within acceptable range', mae) END AS message
+FROM c
+"""
+DRIFT_ALERTS_SQL = PARSED_LOG_CTE + """
+, w AS (
+  SELECT line_no, row_number() OVER (ORDER BY line_no) AS k,
+         avg(distance_km) OVER (ORDER BY line_no ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS d,
+         avg(hour_of_day) OVER (ORDER BY line_no ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS h
+  FROM r
+), f AS (
+  SELECT *, k >= 100 AND d IS NOT NULL AND abs(d - 12.5) > 5.0 AS dh,
+            k >= 100 AND h IS NOT NULL AND abs(h - 12.0) > 2.0 AS hh
+  FROM w
+)
+SELECT line_no, dh OR hh AS drift_detected,
+       CASE WHEN k < 100 THEN 'Insufficient logs for drift check'
+            WHEN dh THEN printf('DRIFT_DETECTED (distance): mean %.1fkm vs baseline 12.5km (shift: %.1fkm)', d, abs(d - 12.5))
+            WHEN hh THEN printf('DRIFT_DETECTED (hour): mean %.1fh vs baseline 12.0h (shift: %.1fh)', h, abs(h - 12.0))
+            ELSE 'No significant drift detected' END AS message
+FROM f
+"""
