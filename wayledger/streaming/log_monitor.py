@@ -18,6 +18,10 @@ from wayledger.session import new_output_dir
 from wayledger.streaming.common import run_available, stream_table, table_source, write_batch_partition
 
 SKETCH_ACCURACY = 10_000
+# The sketch answers rank ceil(p * n) - 1; the dashboard reports rank
+# floor(p * n).  They differ only when p * n is whole, so each probability is
+# raised by a hair: exact for small models, within the sketch error for large.
+PERCENTILES = [0.5 + 1e-9, 0.95 + 1e-9, 0.99 + 1e-9]
 DASHBOARD_COLUMNS = ["model_version", "predictions", "share_pct", "latency_p50", "latency_p95", "latency_p99"]
 
 
@@ -29,7 +33,7 @@ def log_monitor_stream(log_lines: DataFrame, out_dir: str):
     )
     current = routing.groupBy("model_version").agg(
         F.count(F.lit(1)).alias("predictions"),
-        F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], SKETCH_ACCURACY).alias("_q"),
+        F.percentile_approx("latency_ms", PERCENTILES, SKETCH_ACCURACY).alias("_q"),
     )
     snapshots = os.path.join(out_dir, "snapshots")
 
