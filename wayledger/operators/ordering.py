@@ -25,33 +25,115 @@ def with_global_position(
     order: Sequence[Column],
     pos_col: str = "pos",
     total_col: str | None = None,
+    running: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in ``order``.
 
     Rows tied on every order expression receive adjacent positions in an
     unspecified order.  ``total_col`` (optional) carries the row count.
+    ``running=(value, out)`` (optional) adds ``out``, the sum of ``value`` over
+    all rows up to and including this position.
     """
     ordered = (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias(_CNT))
+    aggs = [F.count(F.lit(1)).alias(_CNT)]
+    if running:
+        aggs.append(F.sum(running[0]).alias("_wl_psum"))
+    counts = ordered.groupBy(_PID).agg(*aggs)
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offset_cols = [
         _PID,
         F.coalesce(F.sum(_CNT).over(before), F.lit(0)).alias(_OFF),
         F.sum(_CNT).over(Window.partitionBy()).alias(_TOTAL),
-    )
+    ]
+    if running:
+        offset_cols.append(F.coalesce(F.sum("_wl_psum").over(before), F.lit(0)).alias("_wl_soff"))
     # One row per shuffle partition: bounded by the partition count.
-    placed = ordered.join(F.broadcast(offsets), _PID)
+    offsets = counts.select(*offset_cols)
+    placed = ordered
+    if running:
+        # Within one range partition (one task's rows, already balanced by the sort).
+        inside = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
+        placed = placed.withColumn("_wl_inside", F.sum(running[0]).over(inside))
+    placed = placed.join(F.broadcast(offsets), _PID)
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     placed = placed.withColumn(pos_col, F.col(_OFF) + local)
+    if running:
+        placed = placed.withColumn(running[1], F.col("_wl_soff") + F.col("_wl_inside")).drop("_wl_soff", "_wl_inside")
     if total_col:
         placed = placed.withColumn(total_col, F.col(_TOTAL))
     return placed.drop(_PID, _MID, _OFF, _TOTAL)
 
 
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_col: str) -> DataFrame:
+    """``row_number()`` within ``group`` by ``order`` without a per-group window.
+
+    Rows are numbered in one global (range-partitioned) order led by the group,
+    so a group holding a large share of all rows is spread over many tasks; a
+    row's rank is its position minus its group's first position.
+    """
+    placed = with_global_position(df, [F.col(group).asc(), *order], "_wl_gpos")
+    starts = placed.groupBy(group).agg(F.min("_wl_gpos").alias("_wl_gstart"))
+    ranked = placed.join(starts, group).withColumn(rank_col, F.col("_wl_gpos") - F.col("_wl_gstart") + 1)
+    return ranked.drop("_wl_gpos", "_wl_gstart")
+
+
+def with_previous_in_group(
+    df: DataFrame, group: str, order: Sequence[Column], columns: Sequence[str], prefix: str = "prev_"
+) -> DataFrame:
+    """Add ``prefix + c`` for each column: its value on the previous row of the same group.
+
+    Equivalent to ``lag`` over ``partitionBy(group).orderBy(order)``; computed by
+    joining each row with the row one position earlier in the global order, so
+    no group is ever gathered into one task.
+    """
+    placed = with_global_position(df, [F.col(group).asc(), *order], "_wl_gpos")
+    previous = placed.select(
+        (F.col("_wl_gpos") + 1).alias("_wl_gpos"),
+        F.col(group).alias("_wl_pgroup"),
+        *[F.col(c).alias(prefix + c) for c in columns],
+    )
+    joined = placed.join(previous, "_wl_gpos", "left")
+    same = F.col("_wl_pgroup").eqNullSafe(F.col(group))
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in columns],
+    )
+
+
+def running_total_within_groups(
+    df: DataFrame, group: str, ts: str, value: str, out: str
+) -> DataFrame:
+    """Sum of ``value`` over the group's rows with ``ts`` at or before this row's.
+
+    Rows with equal ``ts`` share one total (a RANGE frame); null ``ts`` sorts
+    after all others and nulls are equal to each other.  Computed from global
+    prefix sums: total = prefix at the end of this row's tie group minus the
+    prefix just before the group's first row.
+    """
+    placed = with_global_position(
+        df, [F.col(group).asc(), F.col(ts).asc_nulls_last()], "_wl_gpos", running=(value, "_wl_cum")
+    )
+    ends = placed.groupBy(group, ts).agg(F.max("_wl_gpos").alias("_wl_end"))
+    at_end = ends.join(
+        placed.select(F.col("_wl_gpos").alias("_wl_end"), F.col("_wl_cum").alias("_wl_cum_end")), "_wl_end"
+    ).select(F.col(group).alias("_wl_g"), F.col(ts).alias("_wl_t"), "_wl_cum_end")
+    starts = placed.groupBy(group).agg(F.min("_wl_gpos").alias("_wl_start"))
+    before = starts.join(
+        placed.select(
+            F.col("_wl_gpos").alias("_wl_start"), (F.col("_wl_cum") - F.col(value)).alias("_wl_before")
+        ),
+        "_wl_start",
+    ).select(F.col(group).alias("_wl_g2"), "_wl_before")
+    joined = placed.join(
+        at_end, (F.col(group) == F.col("_wl_g")) & F.col(ts).eqNullSafe(F.col("_wl_t"))
+    ).join(before, F.col(group) == F.col("_wl_g2"))
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_wl_cum_end") - F.col("_wl_before")).alias(out))
+
+
 def rolling_over_last(
     df: DataFrame,
     pos_col: str,

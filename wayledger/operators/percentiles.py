@@ -1,18 +1,21 @@
 """Exact rank-index percentiles per group.
 
 The value at 0-based position ``floor(n * p)`` of a group's ascending values.
-Rows are first collapsed to one row per (group, distinct value) with a count,
-so the ordered window afterwards runs over distinct values, not rows, and the
-partial aggregation happens map-side before any shuffle.
+Rows are first collapsed to one row per (group, distinct value) with a count
+(map-side partial aggregation), then cumulative counts come from one global
+range-partitioned order led by the group, so a group holding most of the rows
+is still spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayledger.operators.ordering import with_global_position
+
 
 def rank_index_stats(
     df: DataFrame,
@@ -22,22 +25,20 @@ def rank_index_stats(
 ) -> DataFrame:
     """Per group: n, mean, min, max and the rank-index percentiles named in ``probabilities``."""
     counts = df.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(group_col).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    stacked = counts.select(
-        group_col,
-        value_col,
-        "_c",
-        F.sum("_c").over(running).alias("_hi"),
-        F.sum("_c").over(Window.partitionBy(group_col)).alias("_n"),
+    placed = with_global_position(
+        counts, [F.col(group_col).asc(), F.col(value_col).asc()], "_p", running=("_c", "_cum")
     )
+    firsts = placed.groupBy(group_col).agg(F.min("_p").alias("_p"), F.sum("_c").alias("_n"))
+    base = firsts.join(placed.select("_p", (F.col("_cum") - F.col("_c")).alias("_before")), "_p").drop("_p")
+    # _hi: how many of the group's values are at or below this value.
+    stacked = placed.join(base, group_col).withColumn("_hi", F.col("_cum") - F.col("_before"))
     picks = [
         F.min(F.when(F.col("_hi") > F.floor(F.col("_n") * F.lit(p)), F.col(value_col))).alias(name)
         for name, p in probabilities
     ]
-    return stacked.groupBy(group_col).agg(
-        F.first("_n").alias("n"),
-        (F.sum(F.col(value_col) * F.col("_c")) / F.first("_n")).alias("mean"),
-        *picks,
-        F.min(value_col).alias("min"),
-        F.max(value_col).alias("max"),
+    ranks = stacked.groupBy(group_col).agg(F.first("_n").alias("n"), *picks)
+    moments = df.groupBy(group_col).agg(
+        F.avg(value_col).alias("mean"), F.min(value_col).alias("min"), F.max(value_col).alias("max")
     )
+    names = [name for name, _ in probabilities]
+    return ranks.join(moments, group_col).select(group_col, "n", "mean", *names, "min", "max")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.parsing import status_is
+from wayledger.plans.booking_load import LOADED_TABLES_SQL as _L
 from wayledger.plans.booking_load import LoadedTables, loaded
 from wayledger.session import new_output_dir
 
@@ -45,12 +46,16 @@ def _offset(cohort_month, booked_ts):
 
 def cohort_retention_from(tables: LoadedTables) -> DataFrame:
     cohorts = _cohorts(tables.customers)
-    confirmed = tables.bookings.where(
-        F.col("booked_ts").isNotNull() & status_is(F.col("status"), "confirmed")
-    ).select("customer_id", "booked_ts")
+    # One row per (customer, booking month) before the join: a customer with a
+    # large share of all bookings shrinks to at most one row per month.
+    confirmed = (
+        tables.bookings.where(F.col("booked_ts").isNotNull() & status_is(F.col("status"), "confirmed"))
+        .select("customer_id", F.trunc(F.col("booked_ts").cast("date"), "MM").alias("booked_month"))
+        .distinct()
+    )
     hits = (
         confirmed.join(cohorts, "customer_id")
-        .select("customer_id", "cohort_month", _offset(F.col("cohort_month"), F.col("booked_ts")).alias("k"))
+        .select("customer_id", "cohort_month", _offset(F.col("cohort_month"), F.col("booked_month")).alias("k"))
         .where(F.col("k").between(1, 6))
         .distinct()
     )
@@ -72,17 +77,19 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_bitmask(tables: LoadedTables) -> DataFrame:
     """Second route: one bitmask of retained offsets per customer, then sums per cohort."""
     cohorts = _cohorts(tables.customers)
-    bookings = tables.bookings.select(
-        "customer_id", "booked_ts", F.lower(F.trim("status")).alias("st")
+    # Months with a confirmed booking per customer (bounded per customer).
+    months = (
+        tables.bookings.where(F.lower(F.trim("status")) == "confirmed")
+        .select("customer_id", F.date_trunc("month", "booked_ts").alias("booked_ts"))
+        .where(F.col("booked_ts").isNotNull())
+        .distinct()
     )
     per_customer = (
-        cohorts.join(bookings, "customer_id", "left")
+        cohorts.join(months, "customer_id", "left")
         .withColumn("k", _offset(F.col("cohort_month"), F.col("booked_ts")))
         .withColumn(
             "bit",
-            F.when(
-                (F.col("st") == "confirmed") & F.col("k").between(1, 6), F.shiftleft(F.lit(1), F.col("k"))
-            ).otherwise(F.lit(0)),
+            F.when(F.col("k").between(1, 6), F.shiftleft(F.lit(1), F.col("k"))).otherwise(F.lit(0)),
         )
         .groupBy("customer_id", "cohort_month")
         .agg(F.bit_or("bit").alias("mask"))
@@ -121,3 +128,25 @@ def validate_retention(spark: SparkSession, data_dir: str, out_dir: str | None =
         "signup_month date, cohort_size bigint, month_1 bigint, month_2 bigint, month_3 bigint, "
         "month_4 bigint, month_5 bigint, month_6 bigint"
     ).csv(target).orderBy("signup_month")
+
+
+# ---------------------------------------------------------------- SQL cross-check (DuckDB)
+
+
+COHORT_RETENTION_SQL = _L + """
+, cohorts AS (
+  SELECT customer_id, CAST(date_trunc('month', signed_up_on) AS DATE) AS cohort_month
+  FROM loaded_customers WHERE signed_up_on IS NOT NULL
+), hits AS (
+  SELECT DISTINCT c.cohort_month, c.customer_id,
+         (year(b.booked_ts) - year(c.cohort_month)) * 12 + month(b.booked_ts) - month(c.cohort_month) AS k
+  FROM cohorts c JOIN loaded_bookings b ON b.customer_id = c.customer_id
+  WHERE b.booked_ts IS NOT NULL AND lower(trim(b.status)) = 'confirmed'
+)
+SELECT c.cohort_month, count(DISTINCT c.customer_id) AS month_0_cohort,
+""" + ",\n".join(
+    f"  (SELECT count(*) FROM hits h WHERE h.cohort_month = c.cohort_month AND h.k = {k}) AS month_{k}_retention"
+    for k in OFFSETS
+) + """
+FROM cohorts c GROUP BY c.cohort_month
+"""
