@@ -89,7 +89,7 @@ def retention_by_bitmask(tables: LoadedTables) -> DataFrame:
         .withColumn("k", _offset(F.col("cohort_month"), F.col("booked_ts")))
         .withColumn(
             "bit",
-            F.when(F.col("k").between(1, 6), F.shiftleft(F.lit(1), F.col("k"))).otherwise(F.lit(0)),
+            F.when(F.col("k").between(1, 6), F.expr("shiftleft(1, k)")).otherwise(F.lit(0)),
         )
         .groupBy("customer_id", "cohort_month")
         .agg(F.bit_or("bit").alias("mask"))
