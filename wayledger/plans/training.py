@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wayledger.plans.accuracy import metric_aggregates
 from wayledger.plans.deliveries import chronological_split_from, delivery_tables, prepared_deliveries_from
 from wayledger.plans.paired import (
-    STAT_COLUMNS, pairs_from, paired_overall_from, regressed_segments_from,
+    STAT_COLUMNS, improvement, paired_overall_from, regressed_segments_from,
     segment_paired_stats_from, segment_status_from, verdict_column,
 )
 from wayledger.session import ensure_checkpoint_dir, new_output_dir
@@ -58,12 +58,12 @@ def candidate_regressors() -> dict[str, object]:
     }
 
 
-def feature_frame(df: DataFrame) -> DataFrame:
-    """Model inputs: typed numeric features, categorical text, label and id."""
+def feature_frame(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model inputs: typed numeric features, categorical text, label, id and ``keep`` columns."""
     numeric = {c: F.col(c).cast("double") for c in NUMERIC_FEATURES if c != "hour_of_day"}
     numeric["hour_of_day"] = F.hour("requested_at").cast("double")
     categorical = {c: F.col(c).cast("string") for c in CATEGORICAL_FEATURES}
-    return df.select("delivery_id", "requested_at", F.col(LABEL).cast("double").alias(LABEL), *[
+    return df.select("delivery_id", "requested_at", F.col(LABEL).cast("double").alias(LABEL), *keep, *[
         e.alias(n) for n, e in {**numeric, **categorical}.items()
     ])
 
@@ -200,8 +200,16 @@ def evaluate_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     run = TrainingRun(spark, data_dir, out_dir)
     holdout = run.parts[1]
-    scores = run.score_holdout().checkpoint(eager=True)
-    pairs = pairs_from(holdout, scores)
+    # Score the holdout rows in place: a delivery may appear on several
+    # prepared rows, so joining scores back by id would multiply them.
+    scored = run.staged_model().transform(feature_frame(holdout, keep=("predicted_minutes_v1",)))
+    pairs = (
+        scored.withColumn("challenger_minutes", F.col("prediction"))
+        .withColumn("d", improvement(LABEL, "predicted_minutes_v1", "challenger_minutes"))
+        .where(F.col("d").isNotNull())
+        .select("d", "distance_km", "requested_at", "package_type", F.col("raining").cast("int").alias("raining"), "pickup_zone")
+        .checkpoint(eager=True)
+    )
     overall = paired_overall_from(pairs).select(*STAT_COLUMNS, verdict_column().alias("verdict"))
     status = segment_status_from(segment_paired_stats_from(pairs))
     status.write.mode("overwrite").parquet(os.path.join(run.out_dir, "segments"))
