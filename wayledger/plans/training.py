@@ -17,6 +17,8 @@ import uuid
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,9 +172,14 @@ class TrainingRun:
         return best
 
     def staged_model(self) -> PipelineModel:
+        """The staged challenger of ``out_dir``; trained and staged first if there is none."""
+        path = os.path.join(self.out_dir, "staged")
         if not self._staged:
-            self.select()
-        return PipelineModel.load(os.path.join(self.out_dir, "staged"))
+            try:
+                return PipelineModel.load(path)
+            except (AnalysisException, Py4JJavaError):
+                self.select()
+        return PipelineModel.load(path)
 
     def score_holdout(self) -> DataFrame:
         return score_with(self.staged_model(), self.parts[1])
