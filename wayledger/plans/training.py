@@ -43,19 +43,14 @@ SEED = 42
 
 
 def candidate_regressors() -> dict[str, object]:
-    """The three candidates with fixed seeds so runs are repeatable.
-
-    Observed delivery times carry rare absurd values (hours instead of
-    minutes); boosting fits absolute loss so those rows cannot dominate the
-    residuals, and forest leaves need several rows.
-    """
+    """The three candidates with fixed seeds so runs are repeatable."""
     return {
         "linear": LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.01),
         "random_forest": RandomForestRegressor(
             featuresCol="features", labelCol=LABEL, numTrees=60, maxDepth=10, minInstancesPerNode=5, seed=SEED
         ),
         "gradient_boosting": GBTRegressor(
-            featuresCol="features", labelCol=LABEL, maxIter=60, maxDepth=5, stepSize=0.1, lossType="absolute", seed=SEED
+            featuresCol="features", labelCol=LABEL, maxIter=60, maxDepth=5, stepSize=0.1, seed=SEED
         ),
     }
 
@@ -95,13 +90,29 @@ def history_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return prepared.where(F.col("split") == "history"), prepared.where(F.col("split") == "holdout")
 
 
+def label_fence(rows: DataFrame) -> float | None:
+    """Upper fence for plausible labels: Q3 + 3 * IQR of the training labels.
+
+    Observed delivery times carry rare absurd values (hours instead of
+    minutes); fitted with squared loss they would pull whole tree leaves.
+    Rows above the fence are left out of fitting only, never out of scoring
+    or evaluation.  The quartiles come from a bounded-memory sketch.
+    """
+    q = rows.agg(F.percentile_approx(LABEL, [0.25, 0.75], 10_000).alias("q")).first()["q"]
+    if not q:
+        return None
+    return float(q[1] + 3.0 * (q[1] - q[0]))
+
+
 def train_candidates_from(
     history: DataFrame, out_dir: str, data_version: str, inner_ratio: float = 0.3
 ) -> DataFrame:
     spark = history.sparkSession
     features = feature_frame(history)
     inner = chronological_split_from(features, inner_ratio).checkpoint(eager=True)
-    fit_rows = inner.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+    labelled = inner.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+    fence = label_fence(labelled)
+    fit_rows = labelled if fence is None else labelled.where(F.col(LABEL) <= fence)
     test_rows = inner.where(F.col("split") == "test")
     results = []
     runs = []
@@ -116,7 +127,7 @@ def train_candidates_from(
         results.append(row)
         runs.append(
             (
-                uuid.uuid4().hex, name, _params(regressor),
+                uuid.uuid4().hex, name, {**_params(regressor), "label_fence": str(fence)},
                 {k: float(metrics[k]) for k in ("mae", "rmse", "median_ae", "pct_over_10") if metrics[k] is not None},
                 data_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
             )
