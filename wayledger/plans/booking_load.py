@@ -17,11 +17,14 @@ batch-by-batch job that publishes it incrementally lives in ``load_job``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.parsing import parse_money, with_timestamp
 from wayledger.operators.relational import broadcast_if_small, failed_rules, keep_first
+from wayledger.session import new_output_dir
 from wayledger.sources.tables import RawTables
 
 ROUTE_COLUMNS = [
@@ -133,9 +136,17 @@ def _valid_bookings(checked: DataFrame) -> DataFrame:
     )
 
 
-def load_bookings_from(raw_bookings: DataFrame, loaded_routes: DataFrame) -> DataFrame:
-    """The bookings table: first valid row per booking_id by (load_batch, line_no)."""
-    valid = _valid_bookings(bookings_checked(raw_bookings, loaded_routes))
+def load_bookings_from(
+    raw_bookings: DataFrame, loaded_routes: DataFrame, checked: DataFrame | None = None
+) -> DataFrame:
+    """The bookings table: first valid row per booking_id by (load_batch, line_no).
+
+    ``checked`` (optional) is ``bookings_checked`` already computed, e.g. read
+    back from a written copy.
+    """
+    if checked is None:
+        checked = bookings_checked(raw_bookings, loaded_routes)
+    valid = _valid_bookings(checked)
     first = keep_first(valid, ["booking_id"], ["load_batch", "line_no"])
     return first.select(*BOOKING_COLUMNS, "load_batch")
 
@@ -182,10 +193,15 @@ def _customer_events(raw_customers: DataFrame, valid_bookings: DataFrame) -> Dat
 
 
 def load_customers_from(
-    raw_customers: DataFrame, raw_bookings: DataFrame, loaded_routes: DataFrame
+    raw_customers: DataFrame,
+    raw_bookings: DataFrame,
+    loaded_routes: DataFrame,
+    checked_bookings: DataFrame | None = None,
 ) -> DataFrame:
     """The customers table with ``is_placeholder`` and the inserting ``load_batch``."""
-    valid_bookings = _valid_bookings(bookings_checked(raw_bookings, loaded_routes))
+    if checked_bookings is None:
+        checked_bookings = bookings_checked(raw_bookings, loaded_routes)
+    valid_bookings = _valid_bookings(checked_bookings)
     events = _customer_events(raw_customers, valid_bookings)
     first = keep_first(events, ["customer_id"], ["load_batch", "kind", "line_no"])
     return first.select(
@@ -212,21 +228,89 @@ class LoadedTables:
             self._routes = broadcast_if_small(load_routes_from(self.raw.routes))
         return self._routes
 
+    @property
+    def checked_bookings(self) -> DataFrame:
+        """Every raw booking row, parsed, with the rules it fails."""
+        return bookings_checked(self.raw.bookings, self.routes)
+
     @property
     def bookings(self) -> DataFrame:
         if self._bookings is None:
-            self._bookings = load_bookings_from(self.raw.bookings, self.routes)
+            self._bookings = load_bookings_from(self.raw.bookings, self.routes, self.checked_bookings)
         return self._bookings
 
     @property
     def customers(self) -> DataFrame:
         if self._customers is None:
-            self._customers = load_customers_from(self.raw.customers, self.raw.bookings, self.routes)
+            self._customers = load_customers_from(
+                self.raw.customers, self.raw.bookings, self.routes, self.checked_bookings
+            )
         return self._customers
 
 
+class PublishedTables(LoadedTables):
+    """Loaded tables written once to the shared folder and read back.
+
+    Queries then scan Parquet (with column pruning and filter pushdown) instead
+    of re-running parsing, validation and de-duplication each time, and the
+    written copy cuts the load lineage.
+    """
+
+    def __init__(self, raw: RawTables, folder: str):
+        super().__init__(raw)
+        self.folder = folder
+        self._written: dict[str, DataFrame] = {}
+
+    def _publish(self, name: str, compute) -> DataFrame:
+        if name not in self._written:
+            path = os.path.join(self.folder, name)
+            compute().write.mode("overwrite").parquet(path)
+            self._written[name] = self.raw.spark.read.parquet(path)
+        return self._written[name]
+
+    @property
+    def routes(self) -> DataFrame:
+        if self._routes is None:
+            table = self._publish("routes", lambda: load_routes_from(self.raw.routes))
+            self._routes = broadcast_if_small(table)
+        return self._routes
+
+    @property
+    def checked_bookings(self) -> DataFrame:
+        # Parsed once and written: the loads, the quarantine and the audit read it.
+        return self._publish("checked_bookings", lambda: bookings_checked(self.raw.bookings, self.routes))
+
+    @property
+    def bookings(self) -> DataFrame:
+        return self._publish(
+            "bookings", lambda: load_bookings_from(self.raw.bookings, self.routes, self.checked_bookings)
+        )
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._publish(
+            "customers",
+            lambda: load_customers_from(self.raw.customers, self.raw.bookings, self.routes, self.checked_bookings),
+        )
+
+
+_PUBLISHED: dict[tuple[str, str], PublishedTables] = {}
+
+
 def loaded(spark: SparkSession, data_dir: str) -> LoadedTables:
-    return LoadedTables(RawTables(spark, data_dir))
+    """The loaded tables of ``data_dir``, published once per session to the shared folder.
+
+    Call ``forget_loaded`` after the raw files of ``data_dir`` change.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PUBLISHED:
+        _PUBLISHED[key] = PublishedTables(RawTables(spark, data_dir), new_output_dir(spark, "loaded_tables"))
+    return _PUBLISHED[key]
+
+
+def forget_loaded(spark: SparkSession, data_dir: str) -> None:
+    """Drop the published copy so the next ``loaded`` call rebuilds it from the raw files."""
+    _PUBLISHED.pop((spark.sparkContext.applicationId, data_dir), None)
 
 
 # ---------------------------------------------------------------- reports
@@ -291,7 +375,7 @@ def constraint_report_from(
 def load_batch_audit_from(tables: LoadedTables) -> DataFrame:
     """Per (table, batch): rows received, inserted, quarantined, ignored and placeholders."""
     raw = tables.raw
-    checked_b = bookings_checked(raw.bookings, tables.routes)
+    checked_b = tables.checked_bookings
     checked_c = customers_checked(raw.customers)
 
     def received(df: DataFrame) -> DataFrame:
@@ -344,8 +428,9 @@ def load_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw booking rows the load rejects, each with every failed rule."""
-    t = loaded(spark, data_dir)
-    return quarantine_bookings_from(t.raw.bookings, t.routes)
+    return loaded(spark, data_dir).checked_bookings.where(F.size("reasons") > 0).select(
+        "line_no", "booking_id", "load_batch", "reasons"
+    )
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,8 +109,48 @@ class DeliveryTables:
         return enrich_deliveries_from(self.clean, self.riders, self.zones)
 
 
+class PublishedDeliveryTables(DeliveryTables):
+    """Cleaned delivery tables written once to the shared folder and read back."""
+
+    def __init__(self, raw: RawTables, folder: str):
+        super().__init__(raw)
+        self.folder = folder
+        self._written: dict[str, DataFrame] = {}
+
+    def _publish(self, name: str, compute) -> DataFrame:
+        if name not in self._written:
+            path = os.path.join(self.folder, name)
+            compute().write.mode("overwrite").parquet(path)
+            self._written[name] = self.raw.spark.read.parquet(path)
+        return self._written[name]
+
+    @property
+    def clean(self) -> DataFrame:
+        return self._publish("clean_deliveries", lambda: clean_deliveries_from(self.raw.deliveries))
+
+    @property
+    def riders(self) -> DataFrame:
+        return self._publish("clean_riders", lambda: clean_riders_from(self.raw.riders))
+
+    @property
+    def zones(self) -> DataFrame:
+        return self._publish("clean_zones", lambda: clean_zones_from(self.raw.zones))
+
+
+_PUBLISHED: dict[tuple[str, str], PublishedDeliveryTables] = {}
+
+
 def delivery_tables(spark: SparkSession, data_dir: str) -> DeliveryTables:
-    return DeliveryTables(RawTables(spark, data_dir))
+    """Cleaned delivery tables of ``data_dir``, published once per session to the shared folder."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PUBLISHED:
+        _PUBLISHED[key] = PublishedDeliveryTables(RawTables(spark, data_dir), new_output_dir(spark, "clean_tables"))
+    return _PUBLISHED[key]
+
+
+def forget_delivery_tables(spark: SparkSession, data_dir: str) -> None:
+    """Drop the published copy so the next call rebuilds it from the raw files."""
+    _PUBLISHED.pop((spark.sparkContext.applicationId, data_dir), None)
 
 
 # ---------------------------------------------------------------- split
