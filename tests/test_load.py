@@ -109,3 +109,16 @@ def test_constraint_report_counts(raw):
     assert rep[("bookings", "length_channel")] == 1
     assert rep[("bookings", "check_seats")] == 1
     assert len(rep) == 7 + 12 + 13
+
+
+def test_constraint_report_query_equals_raw_computation(spark, data_root):
+    import os
+
+    from wayledger.plans.booking_load import constraint_report
+    from wayledger.sources.tables import RawTables
+
+    data_dir = os.path.join(data_root, "odd")
+    raw = RawTables(spark, data_dir)
+    got = {(r.table_name, r.rule): r.violations for r in constraint_report(spark, data_dir).collect()}
+    want = {(r.table_name, r.rule): r.violations for r in constraint_report_from(raw.customers, raw.routes, raw.bookings).collect()}
+    assert got == want and len(got) == 32

@@ -317,7 +317,10 @@ def forget_loaded(spark: SparkSession, data_dir: str) -> None:
 
 
 def constraint_report_from(
-    raw_customers: DataFrame, raw_routes: DataFrame, raw_bookings: DataFrame
+    raw_customers: DataFrame,
+    raw_routes: DataFrame,
+    raw_bookings: DataFrame,
+    parsed_bookings: DataFrame | None = None,
 ) -> DataFrame:
     """Per raw table and constraint, how many raw rows violate it (zeros included).
 
@@ -338,7 +341,8 @@ def constraint_report_from(
 
     cust_ids = broadcast_if_small(raw_customers.select("customer_id").distinct().withColumn("_c_known", F.lit(True)))
     route_ids = broadcast_if_small(raw_routes.select("route_id").distinct().withColumn("_r_known", F.lit(True)))
-    book = booking_rules(raw_bookings).join(cust_ids, "customer_id", "left").join(route_ids, "route_id", "left")
+    parsed = parsed_bookings if parsed_bookings is not None else booking_rules(raw_bookings)
+    book = parsed.join(cust_ids, "customer_id", "left").join(route_ids, "route_id", "left")
     book_rules = {
         "length_booking_id": _longer("booking_id", 9),
         "not_null_customer_id": F.col("customer_id").isNull(),
@@ -435,8 +439,11 @@ def quarantine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations per raw booking-side table and constraint."""
-    raw = RawTables(spark, data_dir)
-    return constraint_report_from(raw.customers, raw.routes, raw.bookings)
+    tables = loaded(spark, data_dir)
+    raw = tables.raw
+    # The checked bookings carry every parsed value and bad-text flag.
+    parsed = tables.checked_bookings.drop("reasons")
+    return constraint_report_from(raw.customers, raw.routes, raw.bookings, parsed)
 
 
 def load_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

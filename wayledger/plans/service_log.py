@@ -80,8 +80,23 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("line_no", "kind", *fields)
 
 
+_PARSED: dict[tuple[str, str], DataFrame] = {}
+
+
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_log_lines(RawTables(spark, data_dir).service_log)
+    """Parsed records of the service log of ``data_dir``, written once per session
+    to the shared folder and read back by every monitoring query."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PARSED:
+        path = os.path.join(new_output_dir(spark, "parsed_log"), "records")
+        parse_log_lines(RawTables(spark, data_dir).service_log).write.mode("overwrite").parquet(path)
+        _PARSED[key] = spark.read.parquet(path)
+    return _PARSED[key]
+
+
+def forget_parsed_log(spark: SparkSession, data_dir: str) -> None:
+    """Drop the written copy so the next call parses the log file again."""
+    _PARSED.pop((spark.sparkContext.applicationId, data_dir), None)
 
 
 def _model(c: str = "model_version") -> Column:
