@@ -172,3 +172,18 @@ def test_verdict_ladder(spark):
     got = [r.v for r in df.select(paired.verdict_column().alias("v")).collect()]
     assert got == [paired.VERDICT_SHIP, paired.VERDICT_TRIVIAL, paired.VERDICT_TRIVIAL,
                    paired.VERDICT_NO_DIFFERENCE, paired.VERDICT_NO_DIFFERENCE]
+
+
+def test_audit_lines_carry_utc_epoch(spark):
+    import json
+
+    requests = _requests(spark)
+    scores = spark.createDataFrame([("D1", 31.0)], "delivery_id string, predicted_minutes double")
+    lines = routing.routing_audit_lines(routing.decide(requests, scores), requests).collect()
+    got = {}
+    for row in lines:
+        assert " - INFO - ROUTING_DECISION: " in row.value
+        payload = json.loads(row.value.split("ROUTING_DECISION: ", 1)[1])
+        got[payload["delivery_id"]] = payload
+    assert got["D1"]["timestamp"] == (T(2026, 5, 1, 11, 0) - T(1970, 1, 1)).total_seconds()
+    assert got["D1"]["model_version"] == "challenger_lgbm_v1" and got["D1"]["hour_of_day"] == 11

@@ -195,3 +195,23 @@ def published_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataF
         "bookings": upto_last("bookings"),
         "audit": upto_last("audit"),
     }
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m wayledger.plans.load_job RAW_DIR WAREHOUSE_DIR [--max-batches N]``"""
+    import argparse
+
+    from wayledger.session import build_session
+
+    parser = argparse.ArgumentParser(description="Publish the booking-side load batch by batch.")
+    parser.add_argument("raw_dir")
+    parser.add_argument("warehouse_dir")
+    parser.add_argument("--max-batches", type=int, default=None, help="stop after this many new batches")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    published = run_load(spark, args.raw_dir, args.warehouse_dir, stop_after=args.max_batches)
+    print(f"published batches: {published or 'none (already up to date)'}")
+
+
+if __name__ == "__main__":
+    main()
