@@ -187,3 +187,4 @@ def test_audit_lines_carry_utc_epoch(spark):
         got[payload["delivery_id"]] = payload
     assert got["D1"]["timestamp"] == (T(2026, 5, 1, 11, 0) - T(1970, 1, 1)).total_seconds()
     assert got["D1"]["model_version"] == "challenger_lgbm_v1" and got["D1"]["hour_of_day"] == 11
+    assert set(got) == {"D1", "D2", "D3", "D4", "D5"}  # a missing request time still gets its line
