@@ -164,6 +164,7 @@ class TrainingRun:
         self.data_version = data_version or data_dir
         self._parts = None
         self._candidates = None
+        self._best = None
         self._staged = False
 
     @property
@@ -178,9 +179,10 @@ class TrainingRun:
         return self._candidates
 
     def select(self) -> DataFrame:
-        best = select_best_model_from(self.train(), self.out_dir)
-        self._staged = True
-        return best
+        if self._best is None:
+            self._best = select_best_model_from(self.train(), self.out_dir)
+            self._staged = True
+        return self._best
 
     def staged_model(self) -> PipelineModel:
         """The staged challenger of ``out_dir``; trained and staged first if there is none."""
@@ -196,19 +198,36 @@ class TrainingRun:
         return score_with(self.staged_model(), self.parts[1])
 
 
+_RUNS: dict[tuple[str, str], TrainingRun] = {}
+
+
+def training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> TrainingRun:
+    """The session's training run for ``data_dir``: one set of fitted candidates
+    and one staged challenger shared by selection, scoring and evaluation.
+    An explicit ``out_dir`` names its own run (and its staged model)."""
+    if out_dir is not None:
+        return TrainingRun(spark, data_dir, out_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _RUNS:
+        _RUNS[key] = TrainingRun(spark, data_dir)
+    return _RUNS[key]
+
+
 def train_candidates(spark: SparkSession, data_dir: str, out_dir: str | None = None, data_version: str | None = None) -> DataFrame:
     """Fit the three candidates on history and report inner-test accuracy."""
-    return TrainingRun(spark, data_dir, out_dir, data_version).train()
+    if data_version is not None:
+        return TrainingRun(spark, data_dir, out_dir, data_version).train()
+    return training_run(spark, data_dir, out_dir).train()
 
 
 def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, then stage the candidate with the lowest validation MAE."""
-    return TrainingRun(spark, data_dir, out_dir).select()
+    """Train (once per run), then stage the candidate with the lowest validation MAE."""
+    return training_run(spark, data_dir, out_dir).select()
 
 
 def score_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict every holdout delivery with the staged challenger."""
-    return TrainingRun(spark, data_dir, out_dir).score_holdout()
+    return training_run(spark, data_dir, out_dir).score_holdout()
 
 
 def evaluate_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,7 +235,7 @@ def evaluate_challenger(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes the segment table and a readable text report next to the model.
     """
-    run = TrainingRun(spark, data_dir, out_dir)
+    run = training_run(spark, data_dir, out_dir)
     holdout = run.parts[1]
     # Score the holdout rows in place: a delivery may appear on several
     # prepared rows, so joining scores back by id would multiply them.
