@@ -597,3 +597,101 @@ PARSE_TIMESTAMPS_SQL = LOADED_TABLES_SQL + (
 PARSE_AMOUNTS_SQL = LOADED_TABLES_SQL + (
     "SELECT line_no, booking_id, amount AS amount_xaf, amount_bad AS bad_amount FROM b"
 )
+
+
+def _sql_reasons(rules: list[tuple[str, str]]) -> str:
+    arms = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    # list_distinct drops the NULL arms; names are unique.
+    return f"list_sort(list_distinct([{arms}]))"
+
+
+_SQL_ROUTE_RULES = [
+    ("length_route_id", "length(route_id) > 6"),
+    ("not_null_agency", "agency IS NULL"),
+    ("length_agency", "length(agency) > 30"),
+    ("length_origin_city", "length(origin_city) > 20"),
+    ("length_destination_city", "length(destination_city) > 20"),
+    ("length_vehicle_class", "length(vehicle_class) > 10"),
+    ("check_distance_km", "distance_km <= 0"),
+    ("check_base_fare_xaf", "fare < 0"),
+    ("check_daily_departures", "daily_departures < 0"),
+    ("check_different_cities", "origin_city = destination_city"),
+    ("bad_base_fare_xaf", "fare_bad"),
+]
+_SQL_CUSTOMER_RULES = [
+    ("length_customer_id", "length(customer_id) > 8"),
+    ("length_home_city", "length(home_city) > 10"),
+    ("length_segment", "length(segment) > 20"),
+    ("length_loyalty_tier", "length(loyalty_tier) > 10"),
+    ("length_preferred_channel", "length(preferred_channel) > 15"),
+    ("bad_signed_up_on", "signed_bad"),
+]
+_SQL_BOOKING_TEXT_RULES = [
+    ("length_booking_id", "length(booking_id) > 9"),
+    ("not_null_customer_id", "customer_id IS NULL"),
+    ("length_customer_id", "length(customer_id) > 8"),
+    ("length_channel", "length(channel) > 15"),
+    ("length_status", "length(status) > 10"),
+    ("check_seats", "seats <= 0"),
+    ("check_amount_xaf", "amount < 0"),
+    ("bad_booked_ts", "booked_bad"),
+    ("bad_travel_ts", "travel_bad"),
+    ("bad_amount_xaf", "amount_bad"),
+]
+
+QUARANTINE_BOOKINGS_SQL = LOADED_TABLES_SQL + f"""
+SELECT * FROM (
+  SELECT line_no, booking_id, load_batch, {_sql_reasons(_SQL_BOOKING_TEXT_RULES + [
+      ("fk_route_id", "route_id IS NULL OR route_id NOT IN (SELECT route_id FROM loaded_routes)")])} AS reasons
+  FROM b) WHERE len(reasons) > 0
+"""
+QUARANTINE_ROUTES_SQL = LOADED_TABLES_SQL + f"""
+SELECT * FROM (SELECT line_no, route_id, {_sql_reasons(_SQL_ROUTE_RULES)} AS reasons FROM r) WHERE len(reasons) > 0
+"""
+QUARANTINE_CUSTOMERS_SQL = LOADED_TABLES_SQL + f"""
+SELECT * FROM (SELECT line_no, customer_id, load_batch, {_sql_reasons(_SQL_CUSTOMER_RULES)} AS reasons FROM c)
+WHERE len(reasons) > 0
+"""
+LOAD_BATCH_AUDIT_SQL = LOADED_TABLES_SQL + """
+SELECT 'customers' AS table_name, r.load_batch, r.n AS rows_received, coalesce(i.n, 0) AS rows_inserted,
+       r.n - coalesce(v.n, 0) AS rows_quarantined, coalesce(v.n, 0) - coalesce(i.n, 0) AS rows_ignored,
+       coalesce(p.n, 0) AS placeholders
+FROM (SELECT load_batch, count(*) AS n FROM customers GROUP BY 1) r
+LEFT JOIN (SELECT load_batch, count(*) AS n FROM c_events WHERE kind = 0 GROUP BY 1) v USING (load_batch)
+LEFT JOIN (SELECT load_batch, count(*) AS n FROM loaded_customers WHERE NOT is_placeholder GROUP BY 1) i USING (load_batch)
+LEFT JOIN (SELECT load_batch, count(*) AS n FROM loaded_customers WHERE is_placeholder GROUP BY 1) p USING (load_batch)
+UNION ALL
+SELECT 'bookings', r.load_batch, r.n, coalesce(i.n, 0), r.n - coalesce(v.n, 0), coalesce(v.n, 0) - coalesce(i.n, 0), 0
+FROM (SELECT load_batch, count(*) AS n FROM bookings GROUP BY 1) r
+LEFT JOIN (SELECT load_batch, count(*) AS n FROM b_valid GROUP BY 1) v USING (load_batch)
+LEFT JOIN (SELECT load_batch, count(*) AS n FROM loaded_bookings GROUP BY 1) i USING (load_batch)
+"""
+
+
+def _sql_counts(table: str, source: str, rules: list[tuple[str, str]], key: str) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{name}' AS rule, count(*) FILTER (WHERE {cond}) AS violations FROM {source}"
+        for name, cond in rules
+    ]
+    parts.append(
+        f"SELECT '{table}', 'duplicate_key', count(*) - count(DISTINCT {key}) FROM {source}"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_REPORT_SQL = LOADED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
+    [
+        _sql_counts("customers", "c", _SQL_CUSTOMER_RULES, "customer_id"),
+        _sql_counts("routes", "r", _SQL_ROUTE_RULES, "route_id"),
+        _sql_counts(
+            "bookings", "b",
+            _SQL_BOOKING_TEXT_RULES + [
+                ("fk_customer_id", "customer_id IS NOT NULL AND NOT EXISTS "
+                                   "(SELECT 1 FROM customers k WHERE k.customer_id = b.customer_id)"),
+                ("fk_route_id", "route_id IS NOT NULL AND NOT EXISTS "
+                                "(SELECT 1 FROM routes k WHERE k.route_id = b.route_id)"),
+            ],
+            "booking_id",
+        ),
+    ]
+)
