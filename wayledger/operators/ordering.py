@@ -76,9 +76,11 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_
     row's rank is its position minus its group's first position.
     """
     placed = with_global_position(df, [F.col(group).asc(), *order], "_wl_gpos")
-    starts = placed.groupBy(group).agg(F.min("_wl_gpos").alias("_wl_gstart"))
-    ranked = placed.join(starts, group).withColumn(rank_col, F.col("_wl_gpos") - F.col("_wl_gstart") + 1)
-    return ranked.drop("_wl_gpos", "_wl_gstart")
+    starts = placed.groupBy(F.col(group).alias("_wl_g")).agg(F.min("_wl_gpos").alias("_wl_gstart"))
+    # Null-safe: a null group key is a group of its own, as in a window.
+    ranked = placed.join(starts, F.col(group).eqNullSafe(F.col("_wl_g")))
+    ranked = ranked.withColumn(rank_col, F.col("_wl_gpos") - F.col("_wl_gstart") + 1)
+    return ranked.drop("_wl_gpos", "_wl_gstart", "_wl_g")
 
 
 def with_previous_in_group(
@@ -129,8 +131,8 @@ def running_total_within_groups(
         "_wl_start",
     ).select(F.col(group).alias("_wl_g2"), "_wl_before")
     joined = placed.join(
-        at_end, (F.col(group) == F.col("_wl_g")) & F.col(ts).eqNullSafe(F.col("_wl_t"))
-    ).join(before, F.col(group) == F.col("_wl_g2"))
+        at_end, F.col(group).eqNullSafe(F.col("_wl_g")) & F.col(ts).eqNullSafe(F.col("_wl_t"))
+    ).join(before, F.col(group).eqNullSafe(F.col("_wl_g2")))
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_wl_cum_end") - F.col("_wl_before")).alias(out))
 
 
