@@ -2,7 +2,8 @@
 
 Each micro-batch is cleaned, reduced to the first row per delivery id inside
 the batch (smallest ``line_no``), and anti-joined with the ids already
-decided -- the decision table itself is the durable set of seen ids.  Decisions
+decided -- the decision table itself is the durable set of seen ids, read
+each batch (one column, reduced by a semi join on the batch's ids).  Decisions
 and their audit lines are written into a partition named after the batch id,
 overwritten on replay, so a restart neither loses nor repeats a decision.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wayledger.operators.relational import broadcast_if_small
 from wayledger.plans.accuracy import latest_scores
 from wayledger.plans.deliveries import clean_deliveries_from
 from wayledger.plans.routing import CHALLENGER_VERSION, DECISION_COLUMNS, decide, routing_audit_lines
@@ -48,6 +50,12 @@ def route_stream(
         fresh = clean_deliveries_from(batch)
         seen = _decided_before(spark, decisions_dir, batch_id)
         if seen is not None:
+            # Only decided ids that occur in this micro-batch matter: a semi join
+            # against the batch's ids (broadcast after a size check; a batch is
+            # bounded by the trigger) keeps the growing decision table from
+            # being shuffled.
+            batch_ids = broadcast_if_small(fresh.select("delivery_id"))
+            seen = seen.join(batch_ids, "delivery_id", "left_semi")
             fresh = fresh.join(seen, "delivery_id", "left_anti")
         requests_now = fresh.select("delivery_id", "requested_at", "distance_km", "raining")
         decisions = decide(requests_now, scores, breaker_open, challenger_available)
