@@ -283,6 +283,33 @@ def drift_alerts_from(
     return rolled.select("line_no", (dist_hit | hour_hit).alias("drift_detected"), message.alias("message"))
 
 
+def _event_date(col: str = "event_ts"):
+    # Epoch seconds to the UTC calendar date, independent of the session zone.
+    return F.to_date(F.timestamp_add("MICROSECOND", (F.col(col) * 1_000_000).cast("long"),
+                                     F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+
+
+def daily_model_error_from(log: DataFrame) -> DataFrame:
+    """Per model version and UTC day of the outcome: outcomes with an error, MAE, share above 10 min."""
+    gt = outcome_records_of(log).where(F.col("absolute_error").isNotNull() & F.col("event_ts").isNotNull())
+    return gt.groupBy(_model().alias("model_version"), _event_date().alias("day")).agg(
+        F.count(F.lit(1)).alias("outcomes"),
+        F.avg("absolute_error").alias("mae"),
+        (F.lit(100.0) * F.count_if(F.col("absolute_error") > 10) / F.count(F.lit(1))).alias("pct_over_10"),
+    )
+
+
+def daily_request_profile_from(log: DataFrame) -> DataFrame:
+    """Per UTC day of the decision: decisions, mean distance and hour, share routed to the challenger."""
+    routing = routing_records(log).where(F.col("event_ts").isNotNull())
+    return routing.groupBy(_event_date().alias("day")).agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.avg("distance_km").alias("distance_km_mean"),
+        F.avg("hour_of_day").alias("hour_of_day_mean"),
+        (F.lit(100.0) * F.count_if(F.col("routed_to_challenger")) / F.count(F.lit(1))).alias("challenger_share_pct"),
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -334,6 +361,16 @@ def rollback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollback_alerts_from(parsed_log(spark, data_dir))
 
 
+def daily_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily outcome error per model version: finds days of poor predictions."""
+    return daily_model_error_from(parsed_log(spark, data_dir))
+
+
+def daily_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily request profile: finds days whose inputs drift from the usual mix."""
+    return daily_request_profile_from(parsed_log(spark, data_dir))
+
+
 def drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input-drift verdict after each routing decision (last 100 against the baseline)."""
     return drift_alerts_from(parsed_log(spark, data_dir))
@@ -453,3 +490,14 @@ SELECT line_no, dh OR hh AS drift_detected,
             ELSE 'No significant drift detected' END AS message
 FROM f
 """
+DAILY_MODEL_ERROR_SQL = PARSED_LOG_CTE + """
+SELECT mv AS model_version, CAST(to_timestamp(event_ts) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS outcomes,
+       avg(absolute_error) AS mae, 100.0 * count(*) FILTER (WHERE absolute_error > 10) / count(*) AS pct_over_10
+FROM g WHERE absolute_error IS NOT NULL AND event_ts IS NOT NULL GROUP BY 1, 2
+"""
+DAILY_REQUEST_PROFILE_SQL = PARSED_LOG_CTE + """
+SELECT CAST(to_timestamp(event_ts) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS decisions,
+       avg(distance_km) AS distance_km_mean, avg(hour_of_day) AS hour_of_day_mean,
+       100.0 * count(*) FILTER (WHERE routed_to_challenger) / count(*) AS challenger_share_pct
+FROM r WHERE event_ts IS NOT NULL GROUP BY 1
+"""
