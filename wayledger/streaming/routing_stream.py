@@ -1,36 +1,43 @@
 """Streaming routing: one decision per new delivery, appended as requests arrive.
 
-Each micro-batch is cleaned, reduced to the first row per delivery id inside
-the batch (smallest ``line_no``), and anti-joined with the ids already
-decided -- the decision table itself is the durable set of seen ids, read
-each batch (one column, reduced by a semi join on the batch's ids).  Decisions
-and their audit lines are written into a partition named after the batch id,
-overwritten on replay, so a restart neither loses nor repeats a decision.
+Seen delivery ids live in the stream's state store (in the checkpoint): the
+raw rows are grouped by exact ``delivery_id`` and a stateful function emits
+the row with the smallest ``line_no`` the first time an id appears, then only
+remembers the id.  Each micro-batch's first-seen rows are cleaned, routed and
+written -- with their audit lines -- into a partition named after the batch
+id, overwritten on replay, so a restart resumes from the checkpoint without
+losing or repeating a decision.  Work per batch grows with the batch, not
+with the number of decisions so far.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wayledger.operators.relational import broadcast_if_small
 from wayledger.plans.accuracy import latest_scores
 from wayledger.plans.deliveries import clean_deliveries_from
 from wayledger.plans.routing import CHALLENGER_VERSION, DECISION_COLUMNS, decide, routing_audit_lines
 from wayledger.session import new_output_dir
-from wayledger.sources.tables import RawTables
+from wayledger.sources.tables import RAW_SCHEMAS, RawTables
 from wayledger.streaming.common import run_available, stream_table, table_source, write_batch_partition
 
+SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
-def _decided_before(spark: SparkSession, decisions_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(decisions_dir)
-    except AnalysisException:
-        return None
-    return done.where(F.col("batch_id") < batch_id).select("delivery_id")
+
+def first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the smallest-line_no row of a delivery id the first time the id is seen."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return
+    state.update((True,))
+    yield rows.loc[[rows["line_no"].idxmin()]]
 
 
 def route_stream(
@@ -41,22 +48,16 @@ def route_stream(
     breaker_open: bool = False,
     challenger_available: bool = True,
 ):
-    """Attach the routing ``foreachBatch`` sink to a stream of raw delivery rows."""
+    """Attach first-sighting state and the routing ``foreachBatch`` sink to a stream of raw delivery rows."""
     decisions_dir = os.path.join(out_dir, "decisions")
     audit_dir = os.path.join(out_dir, "audit")
     scores = latest_scores(shadow_scores, CHALLENGER_VERSION)
+    first_rows = requests.groupBy("delivery_id").applyInPandasWithState(
+        first_sighting, RAW_SCHEMAS["deliveries"], SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = clean_deliveries_from(batch)
-        seen = _decided_before(spark, decisions_dir, batch_id)
-        if seen is not None:
-            # Only decided ids that occur in this micro-batch matter: a semi join
-            # against the batch's ids (broadcast after a size check; a batch is
-            # bounded by the trigger) keeps the growing decision table from
-            # being shuffled.
-            batch_ids = broadcast_if_small(fresh.select("delivery_id"))
-            seen = seen.join(batch_ids, "delivery_id", "left_semi")
-            fresh = fresh.join(seen, "delivery_id", "left_anti")
         requests_now = fresh.select("delivery_id", "requested_at", "distance_km", "raining")
         decisions = decide(requests_now, scores, breaker_open, challenger_available)
         write_batch_partition(decisions, decisions_dir, batch_id)
@@ -64,7 +65,8 @@ def route_stream(
         write_batch_partition(routing_audit_lines(written, requests_now), audit_dir, batch_id, fmt="text")
 
     return (
-        requests.writeStream.foreachBatch(handle)
+        first_rows.writeStream.outputMode("append")
+        .foreachBatch(handle)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     )
 
@@ -77,4 +79,3 @@ def stream_route_requests(
     requests = stream_table(spark, source or table_source(data_dir, "deliveries"), "deliveries")
     run_available(route_stream(spark, requests, RawTables(spark, data_dir).shadow_scores, target))
     return spark.read.parquet(os.path.join(target, "decisions")).select(*DECISION_COLUMNS)
-
