@@ -22,7 +22,6 @@ from wayledger.session import new_output_dir
 from wayledger.sources.tables import RawTables
 
 ROUTING, GROUND_TRUTH = "routing", "ground_truth"
-MARKERS = {ROUTING: "ROUTING_DECISION", GROUND_TRUTH: "GROUND_TRUTH"}
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -46,7 +45,6 @@ ROUTING_FIELDS = [
     "routing_reason", "latency_ms",
 ]
 OUTCOME_FIELDS = ["delivery_id", "actual_minutes", "predicted_minutes", "absolute_error"]
-PARSED_COLUMNS = ["line_no", "kind", "event_ts", "model_version", *ROUTING_FIELDS, *OUTCOME_FIELDS]
 
 CHALLENGER_VERSION = "challenger_lgbm_v1"
 ROLLBACK_WINDOW = 100
