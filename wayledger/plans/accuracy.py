@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayledger.operators.relational import broadcast_if_small
 from wayledger.plans.deliveries import CLEAN_DELIVERIES_CTE, delivery_tables, holdout_deliveries
 from wayledger.sources.tables import RawTables
 
@@ -100,7 +101,7 @@ SMALL_SEGMENT = 100
 def approx_segment_error_quantiles_from(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     seg = explode_segments(clean.withColumn("ae", _abs_error()), ["ae"]).where(F.col("ae").isNotNull())
     sizes = seg.groupBy("dimension", "segment_value").agg(F.count(F.lit(1)).alias("n_values"))
-    tagged = seg.join(F.broadcast(sizes), ["dimension", "segment_value"])
+    tagged = seg.join(broadcast_if_small(sizes), ["dimension", "segment_value"])
     small = tagged.where(F.col("n_values") < SMALL_SEGMENT)
     large = tagged.where(F.col("n_values") >= SMALL_SEGMENT)
     exact = small.groupBy("dimension", "segment_value", "n_values").agg(
