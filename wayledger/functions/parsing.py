@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 _ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?|T[0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _SLASH = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 _DIGITS = "^[0-9]+$"
-# Largest epoch second a timestamp can hold (9999-12-31 23:59:59).
-_MAX_EPOCH_SECONDS = 253402300799
+# Largest whole second a timestamp can hold (microseconds in 64 bits).
+_MAX_EPOCH_SECONDS = 9223372036854
 # Days per month, January to December, in a common year.
 _MONTH_DAYS = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
@@ -62,7 +62,7 @@ def with_timestamp(df: DataFrame, src: str, out: str, bad: str | None = None) ->
     )
     a, b, c = (f"`{n}`" for n in nums[:3])
     h, mi, s = (f"coalesce(`{n}`, 0)" for n in nums[3:])
-    seconds = f"CASE WHEN length({text}) <= 12 THEN CAST({text} AS BIGINT) END"
+    seconds = f"CASE WHEN length(trim(LEADING '0' FROM {text})) <= 13 THEN CAST({text} AS BIGINT) END"
     parsed = f"""
         CASE
           WHEN {text} IS NULL OR {text} = '' THEN CAST(NULL AS TIMESTAMP_NTZ)

@@ -1,9 +1,10 @@
 """Order-dependent operators that never funnel a whole table into one task.
 
 ``with_global_position`` numbers rows in a total order the way ``zipWithIndex``
-does, but with DataFrame operations: a range-partitioned sort, one count per
-partition, and a running sum over those counts (one row per partition, so the
-only single-task step is bounded by the partition count).
+does, but with DataFrame operations: a range-partitioned sort written once to
+the shared folder, one count per partition, and a running sum over those counts
+(one row per partition, so the only single-task step is bounded by the
+partition count).
 
 ``rolling_over_last`` evaluates a "last N rows" window over a global order by
 cutting the ordered rows into blocks of ``block_size`` and copying the last
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayledger.session import new_output_dir
+
 _PID, _MID, _CNT, _OFF, _TOTAL = "_wl_pid", "_wl_mid", "_wl_cnt", "_wl_off", "_wl_total"
 
 
@@ -34,11 +37,17 @@ def with_global_position(
     ``running=(value, out)`` (optional) adds ``out``, the sum of ``value`` over
     all rows up to and including this position.
     """
-    ordered = (
+    spark = df.sparkSession
+    path = new_output_dir(spark, "ordered-rows")
+    # Written once: partition numbers and places inside them come from one sort,
+    # and both the counts and the positions below are read from that copy.
+    (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        .write.parquet(path)
     )
+    ordered = spark.read.parquet(path)
     aggs = [F.count(F.lit(1)).alias(_CNT)]
     if running:
         aggs.append(F.sum(running[0]).alias("_wl_psum"))

@@ -1,4 +1,4 @@
-"""Relational helpers: first-row-per-key, size-checked broadcast, checked join."""
+"""Relational helpers: first row per key, checked join."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables below this many rows are broadcast; larger ones are joined
-# by the planner's shuffle strategies.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 MERGE_ROWCOUNT_ERROR = "Merge resulted in a different number of rows than expected."
 
 
@@ -30,13 +26,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*keys).agg(best).select(*keys, "_wl_first.*").select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the side; otherwise leave it to the planner."""
-    if df.count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def checked_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join that fails when any left row would match two or more right rows.
 

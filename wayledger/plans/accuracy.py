@@ -7,10 +7,12 @@ instead of five separate group-by jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.operators.relational import broadcast_if_small
+from wayledger.operators.percentiles import medians, values_at_ranks
 from wayledger.plans.deliveries import CLEAN_DELIVERIES_CTE, delivery_tables, holdout_deliveries
 from wayledger.sources.tables import RawTables
 
@@ -52,16 +54,23 @@ def explode_segments(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def metric_aggregates(abs_error: Column) -> list[Column]:
-    """n_rows, MAE, RMSE, median AE (interpolated) and % of rows with AE > 10."""
-    n = F.count(F.lit(1))
-    return [
+def error_metrics(errors: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group of the absolute errors ``ae``: n_rows, MAE, RMSE, median AE and % of rows with AE > 10.
+
+    The median comes from ranks over all values, so no task holds a whole group.
+    """
+    ae, n = F.col("ae"), F.count(F.lit(1))
+    sums = errors.groupBy(*groups).agg(
         n.alias("n_rows"),
-        F.avg(abs_error).alias("mae"),
-        F.sqrt(F.avg(abs_error * abs_error)).alias("rmse"),
-        F.median(abs_error).alias("median_ae"),
-        (F.lit(100.0) * F.count_if(abs_error > 10) / n).alias("pct_over_10"),
-    ]
+        F.avg(ae).alias("mae"),
+        F.sqrt(F.avg(ae * ae)).alias("rmse"),
+        (F.lit(100.0) * F.count_if(ae > 10) / n).alias("pct_over_10"),
+    )
+    middle = medians(errors, groups, "ae", "median_ae").withColumnsRenamed({g: f"_m_{g}" for g in groups})
+    same = F.lit(True)  # without groups both sides have one row
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_m_{g}"))
+    return sums.join(middle, same, "left").select(*groups, "n_rows", "mae", "rmse", "median_ae", "pct_over_10")
 
 
 def _abs_error(actual: str = "actual_minutes", predicted: str = "predicted_minutes_v1") -> Column:
@@ -69,12 +78,12 @@ def _abs_error(actual: str = "actual_minutes", predicted: str = "predicted_minut
 
 
 def overall_metrics_from(df: DataFrame, actual: str = "actual_minutes", predicted: str = "predicted_minutes_v1") -> DataFrame:
-    return df.select(_abs_error(actual, predicted).alias("ae")).agg(*metric_aggregates(F.col("ae")))
+    return error_metrics(df.select(_abs_error(actual, predicted).alias("ae")))
 
 
 def segment_metrics_from(df: DataFrame) -> DataFrame:
     seg = explode_segments(df.withColumn("ae", _abs_error()), ["ae"])
-    return seg.groupBy("dimension", "segment_value").agg(*metric_aggregates(F.col("ae")))
+    return error_metrics(seg, ["dimension", "segment_value"])
 
 
 def incumbent_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,31 +102,15 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_metrics_from(delivery_tables(spark, data_dir).clean)
 
 
-# Below this many values the rank tolerance (1 % of the count) is under one
-# position, so the percentile is taken exactly from the (bounded) value list.
-SMALL_SEGMENT = 100
-
-
-def approx_segment_error_quantiles_from(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    seg = explode_segments(clean.withColumn("ae", _abs_error()), ["ae"]).where(F.col("ae").isNotNull())
-    sizes = seg.groupBy("dimension", "segment_value").agg(F.count(F.lit(1)).alias("n_values"))
-    tagged = seg.join(broadcast_if_small(sizes), ["dimension", "segment_value"])
-    small = tagged.where(F.col("n_values") < SMALL_SEGMENT)
-    large = tagged.where(F.col("n_values") >= SMALL_SEGMENT)
-    exact = small.groupBy("dimension", "segment_value", "n_values").agg(
-        F.array_sort(F.collect_list("ae")).alias("_v")
-    ).select(
-        "dimension", "segment_value", "n_values",
-        F.element_at("_v", (F.floor((F.col("n_values") - 1) * 0.5) + 1).cast("int")).alias("approx_median_ae"),
-        F.element_at("_v", (F.floor((F.col("n_values") - 1) * 0.9) + 1).cast("int")).alias("approx_p90_ae"),
-    )
-    sketch = large.groupBy("dimension", "segment_value", "n_values").agg(
-        F.percentile_approx("ae", [0.5, 0.9], accuracy).alias("_q")
-    ).select(
-        "dimension", "segment_value", "n_values",
-        F.col("_q")[0].alias("approx_median_ae"), F.col("_q")[1].alias("approx_p90_ae"),
-    )
-    return exact.unionByName(sketch)
+def approx_segment_error_quantiles_from(clean: DataFrame) -> DataFrame:
+    """Median and 90th percentile as values of the segment itself, by rank."""
+    seg = explode_segments(clean.withColumn("ae", _abs_error()), ["ae"])
+    ranks = {
+        "approx_median_ae": lambda n: F.floor((n - 1) * 0.5),
+        "approx_p90_ae": lambda n: F.floor((n - 1) * 0.9),
+    }
+    found = values_at_ranks(seg, ["dimension", "segment_value"], "ae", ranks)
+    return found.withColumnRenamed("n", "n_values")
 
 
 def approx_segment_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +144,8 @@ def model_comparison_metrics_from(clean: DataFrame, shadow: DataFrame) -> DataFr
         .select("model_version", "actual_minutes", "predicted_minutes")
     )
     both = incumbent.unionByName(challengers)
-    return both.groupBy("model_version").agg(*metric_aggregates(_abs_error("actual_minutes", "predicted_minutes")))
+    errors = both.select("model_version", _abs_error("actual_minutes", "predicted_minutes").alias("ae"))
+    return error_metrics(errors, ["model_version"])
 
 
 def model_comparison_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.functions.parsing import parse_money, with_timestamp
-from wayledger.operators.relational import broadcast_if_small, failed_rules, keep_first
+from wayledger.operators.relational import failed_rules, keep_first
 from wayledger.session import new_output_dir
-from wayledger.sources.tables import RawTables
+from wayledger.sources.tables import RawTables, files_version
 
 ROUTE_COLUMNS = [
     "route_id", "agency", "origin_city", "destination_city", "distance_km",
@@ -217,15 +217,15 @@ class LoadedTables:
 
     def __init__(self, raw: RawTables):
         self.raw = raw
+        self.by_time: str | None = None  # path of the bookings clustered by time
         self._routes = None
         self._bookings = None
         self._customers = None
 
     @property
     def routes(self) -> DataFrame:
-        """Loaded routes, hinted for broadcast once their row count is checked."""
         if self._routes is None:
-            self._routes = broadcast_if_small(load_routes_from(self.raw.routes))
+            self._routes = load_routes_from(self.raw.routes)
         return self._routes
 
     @property
@@ -272,7 +272,7 @@ class PublishedTables(LoadedTables):
     def routes(self) -> DataFrame:
         if self._routes is None:
             table = self._publish("routes", lambda: load_routes_from(self.raw.routes))
-            self._routes = broadcast_if_small(table)
+            self._routes = table
         return self._routes
 
     @property
@@ -294,18 +294,15 @@ class PublishedTables(LoadedTables):
         )
 
 
-_PUBLISHED: dict[tuple[str, str], PublishedTables] = {}
+_PUBLISHED: dict[tuple[str, str], tuple[tuple, PublishedTables]] = {}
 
 
 def loaded(spark: SparkSession, data_dir: str) -> LoadedTables:
-    """The loaded tables of ``data_dir``, published once per session to the shared folder.
-
-    Call ``forget_loaded`` after the raw files of ``data_dir`` change.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PUBLISHED:
-        _PUBLISHED[key] = PublishedTables(RawTables(spark, data_dir), new_output_dir(spark, "loaded_tables"))
-    return _PUBLISHED[key]
+    """The loaded tables of ``data_dir``, published to the shared folder once for each state of the raw files."""
+    key, version = (spark.sparkContext.applicationId, data_dir), files_version(spark, data_dir, "customers", "routes", "bookings")
+    if key not in _PUBLISHED or _PUBLISHED[key][0] != version:
+        _PUBLISHED[key] = version, PublishedTables(RawTables(spark, data_dir), new_output_dir(spark, "loaded_tables"))
+    return _PUBLISHED[key][1]
 
 
 def forget_loaded(spark: SparkSession, data_dir: str) -> None:
@@ -339,8 +336,8 @@ def constraint_report_from(
     routes = route_rules(raw_routes)
     route_rules_ = _route_load_rules(routes)
 
-    cust_ids = broadcast_if_small(raw_customers.select("customer_id").distinct().withColumn("_c_known", F.lit(True)))
-    route_ids = broadcast_if_small(raw_routes.select("route_id").distinct().withColumn("_r_known", F.lit(True)))
+    cust_ids = raw_customers.select("customer_id").distinct().withColumn("_c_known", F.lit(True))
+    route_ids = raw_routes.select("route_id").distinct().withColumn("_r_known", F.lit(True))
     parsed = parsed_bookings if parsed_bookings is not None else booking_rules(raw_bookings)
     book = parsed.join(cust_ids, "customer_id", "left").join(route_ids, "route_id", "left")
     book_rules = {
@@ -503,8 +500,8 @@ def sql_text_timestamp(col: str) -> str:
     t = f"trim({col})"
     arms = [
         f"WHEN {t} IS NULL OR {t} = '' THEN NULL",
-        f"WHEN regexp_full_match({t}, '[0-9]+') THEN CASE WHEN length({t}) <= 12 "
-        f"AND CAST({t} AS BIGINT) <= 253402300799 THEN TIMESTAMP '1970-01-01' + to_seconds(CAST({t} AS BIGINT)) END",
+        f"WHEN regexp_full_match({t}, '[0-9]+') THEN CASE WHEN length(ltrim({t}, '0')) <= 13 "
+        f"AND CAST({t} AS BIGINT) <= 9223372036854 THEN TIMESTAMP '1970-01-01' + to_seconds(CAST({t} AS BIGINT)) END",
     ]
     arms += [f"WHEN regexp_full_match({t}, '{rx}') THEN try_strptime({t}, '{fmt}')" for rx, fmt in _SQL_ISO]
     arms += [

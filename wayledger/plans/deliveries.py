@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from wayledger.functions.parsing import truthy_flag, with_timestamp
 from wayledger.plans.booking_load import sql_text_timestamp as _sql_ts
 from wayledger.operators.ordering import with_global_position
-from wayledger.operators.relational import broadcast_if_small, keep_first
+from wayledger.operators.relational import keep_first
 from wayledger.session import new_output_dir
-from wayledger.sources.tables import RAW_SCHEMAS, RawTables
+from wayledger.sources.tables import RAW_SCHEMAS, RawTables, files_version
 
 CLEAN_DELIVERY_COLUMNS = [
     "delivery_id", "requested_at", "rider_id", "pickup_zone", "dropoff_zone", "distance_km",
@@ -79,9 +79,9 @@ def enrich_deliveries_from(clean: DataFrame, riders: DataFrame, zones: DataFrame
         F.col("market_zone").alias("market_zone_dropoff"),
     )
     out = (
-        clean.join(broadcast_if_small(rider_cols), "rider_id", "left")
-        .join(broadcast_if_small(pickup), F.col("pickup_zone") == F.col("zone"), "left")
-        .join(broadcast_if_small(dropoff), F.col("dropoff_zone") == F.col("_dropoff_zone_key"), "left")
+        clean.join(rider_cols, "rider_id", "left")
+        .join(pickup, F.col("pickup_zone") == F.col("zone"), "left")
+        .join(dropoff, F.col("dropoff_zone") == F.col("_dropoff_zone_key"), "left")
     )
     return out.select(*ENRICHED_COLUMNS)
 
@@ -137,15 +137,16 @@ class PublishedDeliveryTables(DeliveryTables):
         return self._publish("clean_zones", lambda: clean_zones_from(self.raw.zones))
 
 
-_PUBLISHED: dict[tuple[str, str], PublishedDeliveryTables] = {}
+_PUBLISHED: dict[tuple[str, str], tuple[tuple, PublishedDeliveryTables]] = {}
 
 
 def delivery_tables(spark: SparkSession, data_dir: str) -> DeliveryTables:
-    """Cleaned delivery tables of ``data_dir``, published once per session to the shared folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PUBLISHED:
-        _PUBLISHED[key] = PublishedDeliveryTables(RawTables(spark, data_dir), new_output_dir(spark, "clean_tables"))
-    return _PUBLISHED[key]
+    """Cleaned delivery tables of ``data_dir``, published to the shared folder once for each state of the raw files."""
+    key, version = (spark.sparkContext.applicationId, data_dir), files_version(spark, data_dir, "deliveries", "riders", "zones")
+    if key not in _PUBLISHED or _PUBLISHED[key][0] != version:
+        tables = PublishedDeliveryTables(RawTables(spark, data_dir), new_output_dir(spark, "clean_tables"))
+        _PUBLISHED[key] = version, tables
+    return _PUBLISHED[key][1]
 
 
 def forget_delivery_tables(spark: SparkSession, data_dir: str) -> None:

@@ -19,7 +19,7 @@ from wayledger.functions.formatting import fixed
 from wayledger.operators.ordering import rolling_over_last, with_global_position
 from wayledger.operators.percentiles import rank_index_stats
 from wayledger.session import new_output_dir
-from wayledger.sources.tables import RawTables
+from wayledger.sources.tables import RawTables, files_version
 
 ROUTING, GROUND_TRUTH = "routing", "ground_truth"
 
@@ -78,18 +78,18 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("line_no", "kind", *fields)
 
 
-_PARSED: dict[tuple[str, str], DataFrame] = {}
+_PARSED: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed records of the service log of ``data_dir``, written once per session
-    to the shared folder and read back by every monitoring query."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PARSED:
+    """Parsed records of the service log of ``data_dir``, written to the shared folder once
+    for each state of the log and read back by every monitoring query."""
+    key, version = (spark.sparkContext.applicationId, data_dir), files_version(spark, data_dir, "service_log")
+    if key not in _PARSED or _PARSED[key][0] != version:
         path = os.path.join(new_output_dir(spark, "parsed_log"), "records")
         parse_log_lines(RawTables(spark, data_dir).service_log).write.mode("overwrite").parquet(path)
-        _PARSED[key] = spark.read.parquet(path)
-    return _PARSED[key]
+        _PARSED[key] = version, spark.read.parquet(path)
+    return _PARSED[key][1]
 
 
 def forget_parsed_log(spark: SparkSession, data_dir: str) -> None:

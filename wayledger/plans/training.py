@@ -15,20 +15,21 @@ import os
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayledger.plans.accuracy import metric_aggregates
+from wayledger.plans.accuracy import error_metrics
 from wayledger.plans.deliveries import chronological_split_from, delivery_tables, prepared_deliveries_from
 from wayledger.plans.paired import (
     STAT_COLUMNS, improvement, paired_overall_from, regressed_segments_from,
     segment_paired_stats_from, segment_status_from, verdict_column,
 )
 from wayledger.session import ensure_checkpoint_dir, new_output_dir
+from wayledger.sources.tables import files_version
 
 NUMERIC_FEATURES = [
     "distance_km", "experience_months", "hour_of_day", "raining", "congestion_index",
@@ -39,18 +40,21 @@ CATEGORICAL_FEATURES = [
     "market_zone_dropoff", "market_zone",
 ]
 LABEL = "actual_minutes"
+# Observed times carry rare absurd values (hours instead of minutes).  Models fit
+# the logarithm, where such a row pulls no harder than any other.
+LOG_LABEL, LOG_PREDICTION = "log_minutes", "log_prediction"
 SEED = 42
 
 
 def candidate_regressors() -> dict[str, object]:
     """The three candidates with fixed seeds so runs are repeatable."""
     return {
-        "linear": LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=100, regParam=0.01),
+        "linear": LinearRegression(featuresCol="features", labelCol=LOG_LABEL, predictionCol=LOG_PREDICTION, maxIter=100, regParam=0.01),
         "random_forest": RandomForestRegressor(
-            featuresCol="features", labelCol=LABEL, numTrees=60, maxDepth=10, minInstancesPerNode=5, seed=SEED
+            featuresCol="features", labelCol=LOG_LABEL, predictionCol=LOG_PREDICTION, numTrees=60, maxDepth=10, minInstancesPerNode=5, seed=SEED
         ),
         "gradient_boosting": GBTRegressor(
-            featuresCol="features", labelCol=LABEL, maxIter=60, maxDepth=5, stepSize=0.1, seed=SEED
+            featuresCol="features", labelCol=LOG_LABEL, predictionCol=LOG_PREDICTION, maxIter=60, maxDepth=5, stepSize=0.1, seed=SEED
         ),
     }
 
@@ -70,11 +74,14 @@ def build_pipeline(regressor: object) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
     encoded = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
     stages = [
+        SQLTransformer(statement=f"SELECT *, ln(1 + greatest({LABEL}, 0)) AS {LOG_LABEL} FROM __THIS__"),
         Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
         StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=True),
+        # The indexer's last index stands for nulls and unseen values; dropped, it is the all-zero vector.
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
         VectorAssembler(inputCols=imputed + encoded, outputCol="features"),
         regressor,
+        SQLTransformer(statement=f"SELECT *, exp({LOG_PREDICTION}) - 1 AS prediction FROM __THIS__"),
     ]
     return Pipeline(stages=stages)
 
@@ -90,20 +97,6 @@ def history_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return prepared.where(F.col("split") == "history"), prepared.where(F.col("split") == "holdout")
 
 
-def label_fence(rows: DataFrame) -> float | None:
-    """Upper fence for plausible labels: Q3 + 3 * IQR of the training labels.
-
-    Observed delivery times carry rare absurd values (hours instead of
-    minutes); fitted with squared loss they would pull whole tree leaves.
-    Rows above the fence are left out of fitting only, never out of scoring
-    or evaluation.  The quartiles come from a bounded-memory sketch.
-    """
-    q = rows.agg(F.percentile_approx(LABEL, [0.25, 0.75], 10_000).alias("q")).first()["q"]
-    if not q:
-        return None
-    return float(q[1] + 3.0 * (q[1] - q[0]))
-
-
 def train_candidates_from(
     history: DataFrame, out_dir: str, data_version: str, inner_ratio: float = 0.3
 ) -> DataFrame:
@@ -111,23 +104,19 @@ def train_candidates_from(
     features = feature_frame(history)
     inner = chronological_split_from(features, inner_ratio).checkpoint(eager=True)
     labelled = inner.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
-    fence = label_fence(labelled)
-    fit_rows = labelled if fence is None else labelled.where(F.col(LABEL) <= fence)
     test_rows = inner.where(F.col("split") == "test")
     results = []
     runs = []
     for name, regressor in candidate_regressors().items():
-        model = build_pipeline(regressor).fit(fit_rows)
+        model = build_pipeline(regressor).fit(labelled)
         model.write().overwrite().save(os.path.join(out_dir, "models", name))
         scored = model.transform(test_rows)
-        metrics = scored.select(F.abs(F.col(LABEL) - F.col("prediction")).alias("ae")).agg(
-            *metric_aggregates(F.col("ae"))
-        ).first()
+        metrics = error_metrics(scored.select(F.abs(F.col(LABEL) - F.col("prediction")).alias("ae"))).first()
         row = (name, metrics["mae"], metrics["rmse"], metrics["median_ae"], metrics["pct_over_10"])
         results.append(row)
         runs.append(
             (
-                uuid.uuid4().hex, name, {**_params(regressor), "label_fence": str(fence)},
+                uuid.uuid4().hex, name, _params(regressor),
                 {k: float(metrics[k]) for k in ("mae", "rmse", "median_ae", "pct_over_10") if metrics[k] is not None},
                 data_version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
             )
@@ -198,7 +187,7 @@ class TrainingRun:
         return score_with(self.staged_model(), self.parts[1])
 
 
-_RUNS: dict[tuple[str, str], TrainingRun] = {}
+_RUNS: dict[tuple, TrainingRun] = {}
 
 
 def training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> TrainingRun:
@@ -207,7 +196,7 @@ def training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     An explicit ``out_dir`` names its own run (and its staged model)."""
     if out_dir is not None:
         return TrainingRun(spark, data_dir, out_dir)
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, *files_version(spark, data_dir, "deliveries", "riders", "zones"))
     if key not in _RUNS:
         _RUNS[key] = TrainingRun(spark, data_dir)
     return _RUNS[key]

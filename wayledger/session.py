@@ -45,13 +45,17 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and checkpoints.
 
     The cluster names its shared folder in ``spark.checkpoint.dir``; when that is
-    unset, the warehouse folder (also shared storage on a cluster) is used.
+    unset, the warehouse folder is used.  Without either, a job on several machines
+    would scatter its files over local disks, so it fails here.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        on_cluster = not spark.sparkContext.master.startswith("local")
+        if on_cluster and (root.startswith("file:") or "://" not in root):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")

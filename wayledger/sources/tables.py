@@ -8,6 +8,7 @@ a changed upstream file fail loudly instead of silently retyping a column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
@@ -57,29 +58,23 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has task slots.
-
-    A file with one row group is one split, so all parsing would run in a single
-    task.  Large inputs (many files or row groups) are left untouched: the check
-    reads only the planned split count and the round-robin shuffle happens only
-    for inputs too small to fill the cluster.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table (``parquet`` or ``csv`` with header) with its declared schema."""
     schema = RAW_SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        df = reader.option("header", True).option("mode", "PERMISSIVE").csv(table_path(data_dir, name, "csv"))
-    else:
-        df = reader.parquet(table_path(data_dir, name, fmt))
-    return spread_small_input(df)
+        return reader.option("header", True).option("mode", "PERMISSIVE").csv(table_path(data_dir, name, "csv"))
+    return reader.parquet(table_path(data_dir, name, fmt))
+
+
+def files_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """What tells one delivery of these raw tables from another: number, size, age and names of the files.
+
+    Only the file listing is read.
+    """
+    files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names])
+    each = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"), F.bit_xor(each)).first())
 
 
 class RawTables:

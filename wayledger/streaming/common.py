@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from wayledger.sources.tables import RAW_SCHEMAS
 
 
-def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of raw table ``name`` found at ``source``.
 
     ``source`` is a landing folder or a path pattern (``.../deliveries.parquet*``
     picks up a delivered file and any later parts named after it).  Each
-    micro-batch takes at most ``files_per_trigger`` new files.
+    micro-batch takes all new files, or at most ``files_per_trigger`` if given.
     """
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def table_source(data_dir: str, name: str) -> str:
