@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.llm.common import on_arrow, read_table, stored, text_or_empty
-from wayledger.llm.token_ids import encoder, tokenizer_file
+from wayledger.llm.token_ids import encoded_rows, tokenizer_file
 
 SEQUENCE_LENGTH = 4096
 END_ID = 2
@@ -59,7 +59,7 @@ class _Rows:
 
 def _pack(tokenizer_path: str, end_id: int, length: int, windows: int, keep_ids: bool):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, out = encoder(tokenizer_path), _Rows(keep_ids)
+        out = _Rows(keep_ids)
         number = TaskContext.get().partitionId() << 33
         room: list[tuple[int, int]] = []  # (free ids, window), ascending
         held: dict[int, list] = {}
@@ -70,29 +70,28 @@ def _pack(tokenizer_path: str, end_id: int, length: int, windows: int, keep_ids:
                 out.add(doc_id, start, ids, doc_tokens, window, offset, leftover)
                 offset += len(ids)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.append(encode.encode(text), np.uint32(end_id))
-                full = len(ids) // length * length
-                for start in range(0, full, length):  # fills sequences of its own
-                    out.add(doc_id, start, ids[start : start + length], len(ids), number, 0)
+        for doc_id, own in encoded_rows(batches, tokenizer_path):
+            ids = np.append(own, np.uint32(end_id))
+            full = len(ids) // length * length
+            for start in range(0, full, length):  # fills sequences of its own
+                out.add(doc_id, start, ids[start : start + length], len(ids), number, 0)
+                number += 1
+            if rest := len(ids) - full:
+                at = bisect_left(room, (rest, -1))
+                if at == len(room):
+                    if len(room) == windows:
+                        close(room.pop(0)[1], leftover=False)  # the fullest
+                    free, window = length, number
+                    held[window] = []
                     number += 1
-                if rest := len(ids) - full:
-                    at = bisect_left(room, (rest, -1))
-                    if at == len(room):
-                        if len(room) == windows:
-                            close(room.pop(0)[1], leftover=False)  # the fullest
-                        free, window = length, number
-                        held[window] = []
-                        number += 1
-                    else:
-                        free, window = room.pop(at)
-                    held[window].append((doc_id, full, ids[full:].copy(), len(ids)))
-                    if free == rest:
-                        close(window, leftover=False)
-                    else:
-                        insort(room, (free - rest, window))
-                yield from out.take(20_000)
+                else:
+                    free, window = room.pop(at)
+                held[window].append((doc_id, full, ids[full:].copy(), len(ids)))
+                if free == rest:
+                    close(window, leftover=False)
+                else:
+                    insort(room, (free - rest, window))
+            yield from out.take(20_000)
         for _, window in room:
             close(window, leftover=True)
         yield from out.take()

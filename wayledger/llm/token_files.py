@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayledger.llm.common import on_arrow, read_table, stored, text_or_empty
-from wayledger.llm.token_ids import encoder, tokenizer_file
+from wayledger.llm.token_ids import encoded_rows, encoder, tokenizer_file
 from wayledger.session import new_output_dir
 
 END_ID = 0
@@ -84,23 +84,21 @@ def write_token_files(
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path)
-        id_type = np.dtype("<u2") if max(encode.vocabulary, end_id + 1) <= 1 << 16 else np.dtype("<u4")
+        id_type = np.dtype("<u2") if max(encoder(tokenizer_path).vocabulary, end_id + 1) <= 1 << 16 else np.dtype("<u4")
         task = TaskContext.get()
         store, root = _open_folder(folder)
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}"
         ids_of, starts, total, writer = [], [], 0, None
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if writer is None:
-                    store.create_dir(root, recursive=True)
-                    sink = store.open_output_stream(f"{root}/{name}.arrow")
-                    writer = SequenceWriter(sink, id_type, length)
-                ids = np.append(encode.encode(text), np.uint32(end_id))
-                ids_of.append(doc_id)
-                starts.append(total)
-                total += len(ids)
-                writer.add(ids)
+        for doc_id, own in encoded_rows(batches, tokenizer_path):
+            if writer is None:
+                store.create_dir(root, recursive=True)
+                sink = store.open_output_stream(f"{root}/{name}.arrow")
+                writer = SequenceWriter(sink, id_type, length)
+            ids = np.append(own, np.uint32(end_id))
+            ids_of.append(doc_id)
+            starts.append(total)
+            total += len(ids)
+            writer.add(ids)
         if writer is None:
             return
         writer.close()

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 _SAFE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 #: Marks that vocabularies treat as words of their own after a word.
@@ -68,6 +70,7 @@ class TextEncoder:
 
         self._bytes = byte_characters()
         self.marks = {"": [], "\n": self._whole("\n")}
+        self.words: dict[str, list[int]] = {}
         self.plain_words = True
         self.plain_words = all(
             self._ids(w + m) == self._whole(("" if self.blank_free else " ") + w + m) for w in PROBES for m in ("", *MARKS, "%%%", "!!", ".\nThen")
@@ -76,6 +79,7 @@ class TextEncoder:
 
     def _clear(self) -> None:
         self.codes = _Codes()
+        self.words = {}
         self.lengths = np.zeros(1024, np.int64)
         self.starts = np.zeros(1024, np.int64)
         self.irregular = np.zeros(1024, bool)
@@ -94,9 +98,10 @@ class TextEncoder:
         if marks not in self.marks:
             self.marks[marks] = self._whole(marks)
         unit = word.lower() if self.blank_free else " " + word if blank else word
-        if blank or not unit.isascii():
-            unit = unit.encode().decode("latin-1").translate(self._bytes)
-        return [t.id for t in self.tokenizer.model.tokenize(unit)] + self.marks[marks]
+        if unit not in self.words:
+            shown = unit.encode().decode("latin-1").translate(self._bytes) if blank or not unit.isascii() else unit
+            self.words[unit] = [t.id for t in self.tokenizer.model.tokenize(shown)]
+        return self.words[unit] + self.marks[marks]
 
     def _ids(self, piece) -> list[int]:
         """Ids of a piece inside its text.
@@ -139,29 +144,47 @@ class TextEncoder:
         self.store[self.used : self.used + total] = list(chain.from_iterable(ids))
         self.used += total
 
-    def _codes_of(self, pieces: list) -> np.ndarray:
-        codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
-        self._learn()
-        return codes
+    def _cut(self, text: str, at_safe_blanks: bool = False) -> list:
+        if self.blank_free:
+            return text.replace("\n", " ").split(" ")
+        pieces = _SAFE_BLANK.split(text) if at_safe_blanks else text.split(" ")
+        pieces[0] = (pieces[0],)  # no blank before it
+        return pieces
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the whole text as unsigned 32-bit integers."""
-        if not text:
-            return np.zeros(0, np.uint32)
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Ids of whole texts as unsigned 32-bit integers."""
         if len(self.codes) > self.LIMIT:
             self._clear()
-        if self.blank_free:
-            codes = self._codes_of(text.replace("\n", " ").split(" "))
-        else:
-            first, *rest = text.split(" ")
-            codes = self._codes_of([(first,), *rest])
-            if self.irregular[codes].any():  # a blank beside other white space is no place to cut
-                first, *rest = _SAFE_BLANK.split(text)
-                codes = self._codes_of([(first,), *rest])
+        cut = [self._cut(t) for t in texts]
+        codes, ends = self._codes_of(cut)
+        if self.irregular[codes].any():  # a blank beside other white space is no place to cut
+            odd = np.logical_or.reduceat(self.irregular[codes], np.append(0, ends[:-1]))
+            cut = [self._cut(t, at_safe_blanks=True) if o else c for t, c, o in zip(texts, cut, odd.tolist(), strict=True)]
+            codes, ends = self._codes_of(cut)
         lengths = self.lengths[codes]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(self.starts[codes] - ends + lengths, lengths)
-        return self.store[at]
+        upto = np.cumsum(lengths)
+        at = np.arange(upto[-1]) + np.repeat(self.starts[codes] - upto + lengths, lengths)
+        return np.split(self.store[at], upto[ends[:-1] - 1])
+
+    def _codes_of(self, cut: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of the pieces of all texts, and where each text's end."""
+        ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(cut)), np.int64, int(ends[-1]))
+        self._learn()
+        return codes, ends
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of one whole text."""
+        return self.encode_all([text])[0]
+
+
+def encoded_rows(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The id (first column) and the token ids (second column) of every row, some rows at a time."""
+    own = encoder(path)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            part = batch.slice(at, 100)
+            yield from zip(part.column(0).to_pylist(), own.encode_all(part.column(1).to_pylist()), strict=True)
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
