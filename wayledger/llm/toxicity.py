@@ -23,7 +23,7 @@ DIMENSIONS = 8
 GRAMS = (3, 4, 5)
 STRETCH = 8
 #: Labelled documents that one fit reads at most.
-FIT_DOCUMENTS = 6_000
+FIT_DOCUMENTS = 4_000
 EPOCHS = 120
 LEAST_TEXTS = 5
 STEP_LENGTHS = (2.0, 0.02, 0.02)
@@ -31,8 +31,7 @@ _MARKS = ".,;:!?\"'()[]{}*#$%&-_"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def subwords(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams and of the whole word, word after word, and where each word's begin."""
+def _subwords(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     marked = [f"<{w.strip(_MARKS)}>" for w in words]
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -61,6 +60,13 @@ def subwords(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return (hashed[order] >> np.uint64(40)).astype(np.int64) % BUCKETS, starts
 
 
+def subwords(words: Sequence[str], step: int = 40_000) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all n-grams and of the whole word, word after word, and where each word's begin."""
+    parts = [_subwords(words[i : i + step]) for i in range(0, len(words), step)]
+    offsets = np.cumsum([0, *(len(b) for b, _ in parts)])
+    return np.concatenate([b.astype(np.int32) for b, _ in parts]), np.concatenate([s + o for (_, s), o in zip(parts, offsets, strict=False)])
+
+
 class WordCodes(dict):
     """Word to number; ``new`` lists the words met since it was last emptied."""
 
@@ -167,13 +173,26 @@ def held_out() -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Fit on at most ``most`` labelled documents outside the held-out fifth, spread evenly by id hash."""
+    """Fit on at most ``most`` labelled documents outside the held-out fifth, spread evenly by id hash.
+
+    One task fits the model; only its weights, two megabytes, go to the driver.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, marks = [], []
+        for batch in batches:
+            texts += batch.column(0).to_pylist()
+            marks += batch.column(1).to_pylist()
+        model = fit(texts, marks)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
+
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     # At most `most` rows of two numbers: safe to broadcast.
     rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = rows.select("text", "toxic").orderBy("doc_id", "text").limit(most).toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    rows = rows.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).repartition(1).sortWithinPartitions("doc_id")
+    fitted = on_arrow(rows.select("text", "toxic"), work, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(bytes(fitted.weights)), fitted.bias) if fitted else fit([], [])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
