@@ -145,13 +145,13 @@ def overlap_counts(grams: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
     return counts
 
 
-def _links(percent: int):
+def _links(n: int, percent: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = HashOf()
         for block in runs_of_key(batches, ["root", "one", "two"]):
             nodes, places = np.unique(block["node"].to_numpy(), return_index=True)  # a row may have come twice
-            column = block["grams"].combine_chunks().take(pa.array(places))
-            sizes = column.value_lengths().to_numpy()
-            grams = column.flatten().to_numpy()
+            sets = [ngram_set(t, n, hashes) for t in block["text"].take(pa.array(places)).to_pylist()]
+            sizes, grams = np.array([len(s) for s in sets]), np.concatenate(sets)
             counts = overlap_counts(grams, np.repeat(np.arange(len(nodes)), sizes), len(nodes))
             # By size alone, the smaller set must have t times the size of the larger one.
             able = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
@@ -174,20 +174,6 @@ def _links(percent: int):
     return work
 
 
-def _gram_rows(n: int):
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = HashOf()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                sets = [ngram_set(t, n, hashes).view(np.int64) for t in part.column(2).to_pylist()]
-                offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                grams = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), grams], names=["node", "root", "grams"])
-
-    return work
-
-
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word n-grams are linked by a Jaccard similarity of ``percent`` or more.
 
@@ -216,17 +202,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     cuts = sizes.groupBy("root").agg(
         F.greatest(F.ceil(F.sum("n") / _BLOCK_GRAMS), F.ceil(F.count("*") / _BLOCK_DOCS)).cast("int").alias("cuts")
     )
-    wanted = blocks.join(classes.select("node", "_id", "_th"), "node")
-    chosen = texts.join(wanted, ["_id", "_th"]).select("node", "root", "text")
-    grams = on_arrow(chosen, _gram_rows(n), "node long, root long, grams array<long>").join(cuts, "root")
-    # A block too large for one task is cut, and every two of its parts meet once.
+    wanted = blocks.join(classes.select("node", "_id", "_th"), "node").join(cuts, "root")
+    chosen = texts.join(wanted, ["_id", "_th"])
+    # A block too large for one task is cut, and every two of its parts meet once. The texts
+    # travel, not their n-grams, which take several times the room.
     own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("other")
-    dealt = grams.select("node", "root", "grams", own.alias("own"), other).select(
-        "node", "root", "grams", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
+    dealt = chosen.select("node", "root", "text", own.alias("own"), other).select(
+        "node", "root", "text", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")
     )
     ordered = dealt.repartition("root", "one", "two").sortWithinPartitions("root", "one", "two", "node")
-    links = on_arrow(ordered, _links(percent), "a long, b long")
+    links = on_arrow(ordered, _links(n, percent), "a long, b long")
 
     groups = component_roots(links)
     named = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
