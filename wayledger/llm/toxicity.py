@@ -24,9 +24,9 @@ GRAMS = (3, 4, 5)
 STRETCH = 8
 #: Labelled documents that one fit reads at most.
 FIT_DOCUMENTS = 4_000
-EPOCHS = 120
+EPOCHS = 60
 LEAST_TEXTS = 5
-STEP_LENGTHS = (2.0, 0.02, 0.02)
+STEP_LENGTHS = (2.0, 0.02, 0.1)
 _MARKS = ".,;:!?\"'()[]{}*#$%&-_"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
