@@ -94,24 +94,48 @@ def slice_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _sets(n: int, percent: int):
+def _mark(grams: np.ndarray) -> int:
+    """A 64-bit hash of a whole n-gram set."""
+    return int(grams.sum(dtype=np.uint64).astype(np.int64))
+
+
+def _sets(n: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = HashOf()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sizes, one, two, slices = [], [], [], []
+                sizes, one, two = [], [], []
                 for text in part.column(2).to_pylist():
                     grams = ngram_set(text, n, hashes)
                     sizes.append(len(grams))
-                    with np.errstate(over="ignore"):
-                        one.append(grams.sum(dtype=np.uint64).astype(np.int64))
-                        two.append(_mix(grams ^ _STEP).sum(dtype=np.uint64).astype(np.int64))
-                    slices.append(slice_signatures(grams, percent).view(np.int64) if len(grams) else np.zeros(0, np.int64))
-                offsets = np.cumsum([0, *map(len, slices)]).astype(np.int32)
-                columns = [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64())]
-                columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(slices))))
-                yield pa.RecordBatch.from_arrays(columns, names=["_id", "_th", "n", "s1", "s2", "slices"])
+                    one.append(_mark(grams))
+                    two.append(_mark(_mix(grams ^ _STEP)))
+                columns = [part.column(0), part.column(1), *(pa.array(c, pa.int64()) for c in (sizes, one, two))]
+                yield pa.RecordBatch.from_arrays(columns, names=["_id", "_th", "n", "s1", "s2"])
+
+    return work
+
+
+def _slices(n: int, percent: int):
+    """Slice signatures of the sets, each set once in a task however often it comes."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen = HashOf(), set()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                marks, found = [], []
+                for text in batch.column(0).slice(at, 200).to_pylist():
+                    grams = ngram_set(text, n, hashes)
+                    mark = _mark(grams)
+                    own = (mark, len(grams), *grams[:1].tolist())
+                    if len(grams) and own not in seen:
+                        seen.add(own)
+                        marks.append(mark)
+                        found.append(slice_signatures(grams, percent).view(np.int64))
+                if marks:
+                    repeated = np.repeat(np.array(marks, np.int64), [len(f) for f in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], names=["slice", "mark"])
 
     return work
 
@@ -185,24 +209,23 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     get equal results. Other columns are ignored. No documents: no rows.
     """
     texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("text"))
-    sets = on_arrow(texts, _sets(n, percent), "_id long, _th long, n long, s1 long, s2 long, slices array<long>")
-    sets = stored(sets, "ngram-sets")
-    found = sets.where("n > 0")
+    sets = stored(on_arrow(texts, _sets(n), "_id long, _th long, n long, s1 long, s2 long"), "ngram-sets")
     first = F.min(F.struct("_id", "_th")).alias("first")
-    classes = found.groupBy("n", "s1", "s2").agg(first).select("n", "s1", "s2", "first._id", "first._th")
+    classes = sets.where("n > 0").groupBy("n", "s1", "s2").agg(first).select("n", "s1", "s2", "first._id", "first._th")
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "ngram-classes")
 
-    keys = classes.select("_id", "_th", "node")
-    slices = found.select("_id", "_th", "slices").join(keys, ["_id", "_th"]).select(F.explode("slices").alias("slice"), "node")
+    # The signatures, larger than the texts, are made on the way into their one shuffle and
+    # name a set by s1 alone: should two classes have it in common, they share a block.
+    slices = on_arrow(texts.select("text"), _slices(n, percent), "slice long, mark long")
     agreeing = Window.partitionBy("slice")
-    edges = slices.select(F.col("node").alias("a"), F.min("node").over(agreeing).alias("b")).where("a <> b")
-    blocks = stored(component_roots(edges), "ngram-blocks")
+    edges = slices.select(F.col("mark").alias("a"), F.min("mark").over(agreeing).alias("b")).where("a <> b")
+    blocks = component_roots(edges).withColumnRenamed("node", "s1")
+    blocks = stored(classes.join(blocks, "s1").select("node", "root", "n", "_id", "_th"), "ngram-blocks")
 
-    sizes = blocks.join(classes.select("node", "n"), "node")
-    cuts = sizes.groupBy("root").agg(
+    cuts = blocks.groupBy("root").agg(
         F.greatest(F.ceil(F.sum("n") / _BLOCK_GRAMS), F.ceil(F.count("*") / _BLOCK_DOCS)).cast("int").alias("cuts")
     )
-    wanted = blocks.join(classes.select("node", "_id", "_th"), "node").join(cuts, "root")
+    wanted = blocks.drop("n").join(cuts, "root")
     chosen = texts.join(wanted, ["_id", "_th"])
     # A block too large for one task is cut, and every two of its parts meet once. The texts
     # travel, not their n-grams, which take several times the room.
@@ -218,7 +241,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     named = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("_id").alias("component_id"))
     named = named.join(least, "root").select("n", "s1", "s2", "component_id")
-    rows = sets.select("_id", "_th", "n", "s1", "s2").join(named, ["n", "s1", "s2"], "left")
+    rows = sets.join(named, ["n", "s1", "s2"], "left")
     return rows.select("_id", "_th", F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
 
 
