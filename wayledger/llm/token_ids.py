@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(ids: Sequence[int]) -> bytes:
+    """Ids as 32-bit integers: a fraction of the room of a list, for the many that are remembered."""
+    return pack(f"{len(ids)}I", *ids)
+
+
 class _Codes(dict):
     """Piece to number, counted up as new pieces come; ``new`` lists those not yet encoded."""
 
@@ -53,7 +59,7 @@ def _loose(piece: str) -> bool:
 class TextEncoder:
     """Encodes texts piece by piece; the ids of the pieces lie in one array."""
 
-    LIMIT = 1_200_000
+    LIMIT = 600_000
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -69,8 +75,8 @@ class TextEncoder:
         self._clear()
 
         self._bytes = byte_characters()
-        self.marks = {"": [], "\n": self._whole("\n")}
-        self.words: dict[str, list[int]] = {}
+        self.marks = {"": b"", "\n": self._whole("\n")}
+        self.words: dict[str, bytes] = {}
         self.plain_words = True
         self.plain_words = all(
             self._ids(w + m) == self._whole(("" if self.blank_free else " ") + w + m) for w in PROBES for m in ("", *MARKS, "%%%", "!!", ".\nThen")
@@ -86,10 +92,10 @@ class TextEncoder:
         self.store = np.zeros(1 << 16, np.uint32)
         self.used = 0
 
-    def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _whole(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _plain(self, piece: str, blank: bool) -> list[int] | None:
+    def _plain(self, piece: str, blank: bool) -> bytes | None:
         """Ids of one word of Latin letters and the marks after it; None for any other piece."""
         word = piece.rstrip(MARKS)
         if not word.isalpha() or not (word.isascii() or max(word) <= "\xff"):
@@ -100,10 +106,10 @@ class TextEncoder:
         unit = word.lower() if self.blank_free else " " + word if blank else word
         if unit not in self.words:
             shown = unit.encode().decode("latin-1").translate(self._bytes) if blank or not unit.isascii() else unit
-            self.words[unit] = [t.id for t in self.tokenizer.model.tokenize(shown)]
+            self.words[unit] = _packed([t.id for t in self.tokenizer.model.tokenize(shown)])
         return self.words[unit] + self.marks[marks]
 
-    def _ids(self, piece) -> list[int]:
+    def _ids(self, piece) -> bytes:
         """Ids of a piece inside its text.
 
         Words and the marks after them are units of their own to the vocabulary, so the
@@ -113,7 +119,7 @@ class TextEncoder:
         if isinstance(piece, tuple):
             return self._whole(piece[0])
         if self.plain_words:
-            ids: list[int] = []
+            ids = b""
             for i, part in enumerate(piece.split("\n")):
                 own = self._plain(part, blank=not i and not self.blank_free)
                 if own is None:
@@ -128,7 +134,7 @@ class TextEncoder:
         if not new:
             return
         ids = [self._ids(p) for p in new]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         first, total = len(self.codes) - len(new), int(sizes.sum())
         while len(self.codes) > len(self.lengths):
             self.lengths, self.starts, self.irregular = (
@@ -141,7 +147,7 @@ class TextEncoder:
         self.starts[mine] = self.used + np.cumsum(sizes) - sizes
         if not self.blank_free:
             self.irregular[mine] = [_loose(p[0] if isinstance(p, tuple) else p) for p in new]
-        self.store[self.used : self.used + total] = list(chain.from_iterable(ids))
+        self.store[self.used : self.used + total] = np.frombuffer(b"".join(ids), np.uint32)
         self.used += total
 
     def _cut(self, text: str, at_safe_blanks: bool = False) -> list:
