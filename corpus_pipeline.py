@@ -36,9 +36,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
+    """Keep one document, that with the smallest id, of each group of near-duplicates.
+
+    Documents without words resemble nothing and are all kept.
+    """
     groups = similar_documents(docs, n=5, percent=80)
-    kept = groups.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("_th")).alias("wordless")).agg(F.min(F.struct("_id", "_th")).alias("k"))
+    alone = F.when(F.col("group").isNull(), F.struct("_id", "_th")).alias("alone")
+    kept = groups.groupBy("group", alone).agg(F.min(F.struct("_id", "_th")).alias("k"))
     chosen = kept.select("k._id", "k._th")
     own = docs.select("*", *document_key())
     return own.join(chosen, ["_id", "_th"], "left_semi").dropDuplicates(["_id", "_th"]).select(docs.columns)

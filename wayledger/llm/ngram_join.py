@@ -203,10 +203,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     Words are lower-cased (A to Z) runs of characters other than blank, tab, line and page
     breaks; a text with fewer than ``n`` words has all of them as its one n-gram. Returns one
-    row per document: ``_id`` and ``_th`` (see ``document_key``), ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links. Null texts, empty texts
-    and texts without words have 0 n-grams and link with nothing; rows equal in id and text
-    get equal results. Other columns are ignored. No documents: no rows.
+    row per document: ``_id`` and ``_th`` (see ``document_key``), ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` reachable by links, and ``group``, a number that
+    only the documents so reached share, null and repeated ids or not. Null texts, empty texts
+    and texts without words have 0 n-grams, link with nothing and have no ``group``; rows
+    equal in id and text get equal results. Other columns are ignored. No documents: no rows.
     """
     texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("text"))
     sets = stored(on_arrow(texts, _sets(n), "_id long, _th long, n long, s1 long, s2 long"), "ngram-sets")
@@ -240,9 +241,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     groups = component_roots(links)
     named = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("_id").alias("component_id"))
-    named = named.join(least, "root").select("n", "s1", "s2", "component_id")
+    named = named.join(least, "root").select("n", "s1", "s2", "component_id", F.col("root").alias("group"))
     rows = sets.join(named, ["n", "s1", "s2"], "left")
-    return rows.select("_id", "_th", F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
+    return rows.select("_id", "_th", F.col("n").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"), "group")
 
 
 def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
