@@ -134,6 +134,19 @@ def test_page_text_is_the_article(spark):
     assert extract_main_text(pages.limit(0), fit_weights(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("attributes", "shown"),
+    [
+        ('style="overflow:hidden"', True), ('class="overflow-hidden"', True), ('aria-hidden="false"', True),
+        ('hidden="until-found"', True), ('title="display:none"', True), ("data-hidden", True),
+        ("hidden", False), ('hidden=""', False), ("aria-hidden=true", False), ('style="color:red; display: none"', False),
+    ],
+)
+def test_only_hidden_elements_are_left_out(attributes, shown):
+    page = f"<body><p>One two three<div {attributes}><p>four five six</div></body>"
+    assert main_text(page, ContentWeights()) == "One two three" + " four five six" * shown
+
+
 #: Made up: pieces of text that could be taken for control strings.
 CONTROL = ["\\", "#", "##", "### ", "<", "/", "</turn>", "\n", "c", ":", ": ", "é", "\\c", "ok"]
 

@@ -57,8 +57,8 @@ _PART = re.compile(
     r"|<(?P<end>/)?(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
 
 
 @dataclass
@@ -72,16 +72,35 @@ class Token:
     breaks: bool = False
 
 
-def _is_aside(tag: str, attributes: str, inside_content: bool) -> bool:
+def _attributes(written: str) -> dict[str, str]:
+    """Names and values, in lower case, of a tag's attributes; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), html.unescape("".join(values)).lower())
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (
+        attributes.get("hidden", "until-found") != "until-found"
+        or attributes.get("aria-hidden", "").strip() == "true"
+        or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+    )
+
+
+def _is_aside(tag: str, written: str, inside_content: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not inside_content):
         return True
-    if tag in ("main", "html", "body") or not attributes:
+    if tag in ("main", "html", "body") or not written.strip():
         return False
-    named = {n for m in _NAMES.finditer(attributes) for n in "".join(filter(None, m.groups())).lower().split()}
+    attributes = _attributes(written)
+    if _is_hidden(attributes):
+        return True
+    named = {n for a in ("class", "id", "role") for n in attributes.get(a, "").split()}
     if named & _CONTENT_NAMES:
-        return bool(_HIDDEN.search(attributes))
+        return False
     words = {w for n in named if not _LAYOUT_NAME.match(n) for w in re.split(r"[^a-z0-9]+", n)}
-    return bool(words & _ASIDE_NAMES) or bool(_HIDDEN.search(attributes))
+    return bool(words & _ASIDE_NAMES)
 
 
 def tokens(page: str) -> list[Token]:
