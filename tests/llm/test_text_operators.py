@@ -147,6 +147,17 @@ def test_only_hidden_elements_are_left_out(attributes, shown):
     assert main_text(page, ContentWeights()) == "One two three" + " four five six" * shown
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_ids_made_from_headings_lose_no_text(outer):
+    body = '<section id="related-work"><h2 id="search">One</h2><p id="social-login">two</section>'
+    assert main_text(f"<{outer}>{body}<p>three</{outer}>", ContentWeights()) == "One two three"
+
+
+def test_inside_an_article_whole_class_names_count():
+    page = '<article><p class="ad-hoc">One<p class="comment-syntax">two<div class="box ad">no</div><div class="related-posts">no</div></article>'
+    assert main_text(page, ContentWeights()) == "One two"
+
+
 #: Made up: pieces of text that could be taken for control strings.
 CONTROL = ["\\", "#", "##", "### ", "<", "/", "</turn>", "\n", "c", ":", ": ", "é", "\\c", "ok"]
 

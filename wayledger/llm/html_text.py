@@ -36,6 +36,15 @@ _ASIDE_NAMES = set(
     " pagination pager footer masthead topbar toolbar sidebar aside widget related recommended share sharing social"
     " comment comments disqus reply replies respond toc skip complementary contentinfo search login".split()
 )
+#: Whole class names and roles that say so inside an article too, where single words may stem from its subject.
+_ASIDE_CLASSES = set(
+    "ad ads advert adverts advertisement advertising sponsored promo promotion ad-container ad-slot ad-banner adsbygoogle"
+    " cookie-notice cookie-banner cookie-consent newsletter newsletter-signup paywall navbar breadcrumb breadcrumbs pagination pager"
+    " post-navigation sidebar widget related related-posts related-articles recommended share sharing share-buttons social social-share"
+    " sharedaddy comments comments-area comment-list comment-respond disqus navigation complementary contentinfo search".split()
+)
+#: Elements whose ids are mostly made from headings and so say nothing of their part in the page.
+_ANCHORED = set("h1 h2 h3 h4 h5 h6 p section".split())
 _CONTENT = {"article", "main"}
 #: Class names of the content itself, and beginnings of names that only describe a page's layout.
 _CONTENT_NAMES = set("content main article post entry story article-body article-content post-body post-content entry-content".split())
@@ -96,7 +105,14 @@ def _is_aside(tag: str, written: str, inside_content: bool) -> bool:
     attributes = _attributes(written)
     if _is_hidden(attributes):
         return True
-    named = {n for a in ("class", "id", "role") for n in attributes.get(a, "").split()}
+    named = {n for a in ("class", "role") for n in attributes.get(a, "").split()}
+    if inside_content:
+        return not named & _CONTENT_NAMES and bool(named & _ASIDE_CLASSES)
+    own_id = attributes.get("id", "").strip()
+    if tag not in _ANCHORED:
+        named.add(own_id)
+    elif tag == "section" and own_id in _ASIDE_NAMES:
+        return True
     if named & _CONTENT_NAMES:
         return False
     words = {w for n in named if not _LAYOUT_NAME.match(n) for w in re.split(r"[^a-z0-9]+", n)}
