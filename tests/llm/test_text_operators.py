@@ -158,6 +158,13 @@ def test_inside_an_article_whole_class_names_count():
     assert main_text(page, ContentWeights()) == "One two"
 
 
+def test_a_form_around_the_page_keeps_its_text():
+    prose = " ".join(f"w{i}" for i in range(60))
+    fields = '<label for="q">Find</label><input id="q"><select><option>A</select><button>Go</button>'
+    for inner, wanted in [("<article><p>Short</p></article>", "Short"), (f"<div><p>{prose}</p></div>", prose), ("<p>Your name", "")]:
+        assert main_text(f'<body><form action="x.aspx">{fields}{inner}</form></body>', ContentWeights()) == wanted
+
+
 #: Made up: pieces of text that could be taken for control strings.
 CONTROL = ["\\", "#", "##", "### ", "<", "/", "</turn>", "\n", "c", ":", ": ", "é", "\\c", "ok"]
 

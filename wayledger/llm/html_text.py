@@ -3,8 +3,8 @@
 Every word and every tag scores by how much more often its kind stands inside the content
 of labelled pages than outside: words of an article score positive, tags of menus and
 footers negative. One linear scan finds the contiguous stretch with the highest sum. Inside
-it, elements that never belong to an article (menus, forms, adverts, reader comments and
-the like) are left out.
+it, elements that never belong to an article (menus, adverts, reader comments and the like)
+are left out; so are forms, but of a form around the article only its fields and their labels.
 """
 
 from __future__ import annotations
@@ -28,7 +28,12 @@ FIT_PAGES = 2_000
 #: Elements whose content is no text of the page.
 _RAW = "script style noscript template textarea title iframe svg math object canvas"
 #: Elements that hold no part of an article.
-_ASIDE = set("nav footer aside form button select dialog menu head".split())
+_ASIDE = set("nav footer aside button select dialog menu head".split())
+#: What belongs to the fields of a form, and what of it stands within a line.
+_FIELD_PARTS = {"label", "legend", "button"}
+_INLINE_PARTS = {"label", "button"}
+#: Words in a block that make it running text, and how many such words show that a form holds more than fields.
+_RUNNING_WORDS, _LONG_TEXT = 10, 50
 #: Words in class, id or role that say the same of an element.
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr"
@@ -79,6 +84,7 @@ class Token:
     aside: bool = False
     content: bool = False
     breaks: bool = False
+    form: int = 0  # number of the form around it
 
 
 def _attributes(written: str) -> dict[str, str]:
@@ -119,15 +125,35 @@ def _is_aside(tag: str, written: str, inside_content: bool) -> bool:
     return bool(words & _ASIDE_NAMES)
 
 
+def _leave_out_forms(found: list[Token]) -> None:
+    """Mark as aside what stands in forms without an article or long running text."""
+    running: Counter = Counter()
+    block = 0
+    for token in found:
+        if token.breaks:
+            block = 0
+            if token.form and not token.aside and token.kind in ("tag article", "tag main"):
+                running[token.form] += _LONG_TEXT
+        elif token.form and not token.aside:
+            before, block = block, block + len((token.text or "").split())
+            if block >= _RUNNING_WORDS:
+                running[token.form] += block - (before if before >= _RUNNING_WORDS else 0)
+    for token in found:
+        if token.form and not token.aside and running[token.form] < _LONG_TEXT:
+            token.aside = True
+            token.kind = f"{token.kind.split()[0]} aside"
+
+
 def tokens(page: str) -> list[Token]:
     """Cut a page into texts and tags, each with the element it stands in."""
     found: list[Token] = []
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, aside, content
+    open_elements: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, aside, content, form
+    forms = 0
 
     def add_text(raw: str) -> None:
         if raw:
-            tag, aside, content = open_elements[-1]
-            found.append(Token(f"word {'aside' if aside else tag}", html.unescape(raw), aside, content))
+            tag, aside, content, form = open_elements[-1]
+            found.append(Token(f"word {'aside' if aside else tag}", html.unescape(raw), aside, content, form=form))
 
     at = 0
     for part in _PART.finditer(page):
@@ -138,9 +164,10 @@ def tokens(page: str) -> list[Token]:
             if part[0].startswith("<![CDATA["):
                 add_text(html.escape(part[0][9:-3]))
             continue
-        if tag not in _BLOCKS:
+        if tag not in _BLOCKS and not (tag in _INLINE_PARTS and open_elements[-1][3]):
             if tag == "br":
-                found.append(Token("tag br", " ", *open_elements[-1][1:]))
+                _, aside, content, form = open_elements[-1]
+                found.append(Token("tag br", " ", aside, content, form=form))
             continue
         if part["end"]:
             for depth in range(len(open_elements) - 1, 0, -1):
@@ -148,15 +175,21 @@ def tokens(page: str) -> list[Token]:
                     del open_elements[depth:]
                     break
         else:
-            while len(open_elements) > 1 and (open_elements[-1][0] == "p" or open_elements[-1][0] in _CLOSES.get(tag, ())):
+            ended = _INLINE_PARTS if tag in _INLINE_PARTS else {"p", *_INLINE_PARTS}
+            while len(open_elements) > 1 and (open_elements[-1][0] in ended or open_elements[-1][0] in _CLOSES.get(tag, ())):
                 open_elements.pop()
-        _, aside, content = open_elements[-1]
+        _, aside, content, form = open_elements[-1]
         if not part["end"] and tag not in _VOID:
-            aside = aside or _is_aside(tag, part["attributes"], content)
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
+            aside = aside or (bool(form) and tag in _FIELD_PARTS) or _is_aside(tag, part["attributes"], content)
             content = content or tag in _CONTENT
-            open_elements.append((tag, aside, content))
-        found.append(Token(f"tag {'aside' if aside else tag}", None, aside, content, breaks=True))
+            open_elements.append((tag, aside, content, form))
+        found.append(Token(f"tag {'aside' if aside else tag}", None, aside, content, breaks=True, form=form))
     add_text(page[at:])
+    if forms:
+        _leave_out_forms(found)
     return found
 
 
