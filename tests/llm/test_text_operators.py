@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayledger.llm import chat_format, toxicity
-from wayledger.llm.html_text import ContentWeights, extract_main_text, fit_weights, main_text
+from wayledger.llm.html_text import ContentWeights, count_kinds, extract_main_text, fit_weights, learn_weights, main_text
 from wayledger.llm.quality import with_quality
 from wayledger.llm.simhash import as_text, fingerprints, likeness, near_fingerprints
 
@@ -165,6 +165,16 @@ def test_a_form_around_the_page_keeps_its_text():
         assert main_text(f'<body><form action="x.aspx">{fields}{inner}</form></body>', ContentWeights()) == wanted
 
 
+def test_a_teaser_in_an_article_does_not_replace_the_main_text():
+    prose = "".join(f"<p>{' '.join(f'w{i}x{j}' for j in range(30))}</p>" for i in range(5))
+    usual = f"<body><div><nav>Home</nav></div><div>Menu</div><article><h1>Title</h1>{prose}</article><div>Imprint</div></body>"
+    teaser = f"<body><div>{prose}</div><div>More</div><article><p>Read this too</p></article></body>"
+    learned = learn_weights(sum((count_kinds(page) or Counter() for page in [usual] * 20 + [teaser]), Counter()))
+    for weights in (ContentWeights(), learned):
+        assert " ".join(re.sub("<[^>]*>", " ", prose).split()) in main_text(teaser, weights)
+    assert main_text(usual, learned) == " ".join(re.sub("<[^>]*>", " ", f"Title {prose}").split())
+
+
 #: Made up: pieces of text that could be taken for control strings.
 CONTROL = ["\\", "#", "##", "### ", "<", "/", "</turn>", "\n", "c", ":", ": ", "é", "\\c", "ok"]
 

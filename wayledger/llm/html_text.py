@@ -2,7 +2,8 @@
 
 Every word and every tag scores by how much more often its kind stands inside the content
 of labelled pages than outside: words of an article score positive, tags of menus and
-footers negative. One linear scan finds the contiguous stretch with the highest sum. Inside
+footers negative. Standing inside an ``<article>`` or ``<main>`` is one more such kind, which
+adds to the others. One linear scan finds the contiguous stretch with the highest sum. Inside
 it, elements that never belong to an article (menus, adverts, reader comments and the like)
 are left out; so are forms, but of a form around the article only its fields and their labels.
 """
@@ -54,6 +55,8 @@ _CONTENT = {"article", "main"}
 #: Class names of the content itself, and beginnings of names that only describe a page's layout.
 _CONTENT_NAMES = set("content main article post entry story article-body article-content post-body post-content entry-content".split())
 _LAYOUT_NAME = re.compile(r"(?:has|with|without|no|is)[-_]")
+#: Kind of whatever stands inside an article, next to its own.
+_INSIDE = "inside article"
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol option p pre section select summary table tbody td"
@@ -199,31 +202,53 @@ class ContentWeights:
 
     of: dict[str, float] = field(default_factory=dict)
 
-    def score(self, token: Token, marked: bool) -> float:
-        """Score of a token; ``marked`` if the page's markup names its article.
-
-        What is left out of the text anyway neither carries a stretch on nor ends it.
-        """
+    def score(self, token: Token) -> float:
+        """Score of a token. What is left out of the text anyway neither carries a stretch on nor ends it."""
         if token.aside:
             return -0.2 if token.text is None else 0.0
         if token.text is None or token.kind == "tag br":
             weight, times = self.of.get(token.kind, -0.1), 1
         else:
             weight, times = self.of.get(token.kind, 0.5), len(token.text.split())
-        if marked:
-            weight = max(weight, 0.01) if token.content else min(weight, -1.0)
+        if token.content:
+            weight += self.of.get(_INSIDE, 0.0)
         return times * weight
 
 
+def best_stretch(parts: list[Token], weights: ContentWeights) -> slice:
+    """The contiguous stretch of tokens with the highest sum of scores."""
+    best, best_range, total, start = 0.0, (0, 0), 0.0, 0
+    for i, token in enumerate(parts):
+        if total <= 0:
+            total, start = 0.0, i
+        total += weights.score(token)
+        if total > best:
+            best, best_range = total, (start, i + 1)
+    return slice(*best_range)
+
+
 def count_kinds(page: str) -> Counter | None:
-    """How often each kind stands inside and outside the content; None for a page without a marked article."""
+    """How often each kind stands inside and outside the content; None for a page without a marked article.
+
+    An article with less than half of the page's words, such as a teaser, marks no content.
+    How far standing inside an article tells of content cannot be learned from that same
+    mark: it is counted against the stretch that the default scores find.
+    """
     parts = tokens(page)
-    if not any(t.content for t in parts):
+    words = Counter()
+    for token in parts:
+        if not token.aside:
+            words[token.content] += len((token.text or "").split())
+    if not words[True] or words[True] < words[False]:
         return None
     counts: Counter = Counter()
-    for token in parts:
+    chosen = best_stretch(parts, ContentWeights())
+    for i, token in enumerate(parts):
+        times = len((token.text or "x").split())
         if token.kind not in ("tag article", "tag main"):  # the labels themselves
-            counts[token.kind, token.content and not token.aside] += len((token.text or "x").split())
+            counts[token.kind, token.content and not token.aside] += times
+        if token.content and not token.aside:
+            counts[_INSIDE, chosen.start <= i < chosen.stop] += times
     return counts
 
 
@@ -236,15 +261,7 @@ def learn_weights(counts: Counter) -> ContentWeights:
 def main_text(page: str, weights: ContentWeights) -> str:
     """The blocks of the best stretch, joined by one blank; white space inside a block becomes one blank."""
     parts = tokens(page)
-    marked = any(t.content and not t.aside and (t.text or "").strip() for t in parts)
-    best, best_range, total, start = 0.0, (0, 0), 0.0, 0
-    for i, token in enumerate(parts):
-        if total <= 0:
-            total, start = 0.0, i
-        total += weights.score(token, marked)
-        if total > best:
-            best, best_range = total, (start, i + 1)
-    chosen = [" " if t.breaks else t.text or "" for t in parts[slice(*best_range)] if t.breaks or not t.aside]
+    chosen = [" " if t.breaks else t.text or "" for t in parts[best_stretch(parts, weights)] if t.breaks or not t.aside]
     return " ".join("".join(chosen).split())
 
 
