@@ -82,6 +82,14 @@ def test_similar_sets_agree_on_a_slice(percent):
                 assert np.intersect1d(slice_signatures(own, percent), slice_signatures(other, percent)).size
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_share_no_slice(percent):
+    rng = np.random.default_rng(percent)
+    for size in [4, 7, 10, 14, 29, 43, 64, 96, 320, 2000]:
+        found = [np.unique(slice_signatures(np.unique(rng.integers(0, 2**64, size, np.uint64)), percent)) for _ in range(200)]
+        assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
+
+
 def test_overlap_counts_dense_and_sparse():
     texts = [t.encode() for _, t in random_rows(9, 120)]
     sets = [ngram_set(t, 2, HashOf()) for t in texts]

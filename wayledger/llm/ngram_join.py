@@ -30,6 +30,8 @@ from wayledger.llm.components import component_roots
 _BLOCK_GRAMS = 1_500_000
 _BLOCK_DOCS = 2_000
 _GROWTH = 1.5
+#: Times that a set is dealt to twice the slices. Only n-grams whose hashes begin alike, which hardly occur, need the last.
+_TURNS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,21 +78,28 @@ def slice_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     A set takes part in its own size range, and in the lower one that a similar smaller set
     may lie in. In a range with sets up to size a, sets differ in d = a(1-t)/t n-grams at
     most, and with d + 1 + e slices they agree on e + 1. So up to e slices without n-grams,
-    which say nothing, can be left out; a set with more of them keeps all.
+    which say nothing, can be left out. A set with more of them is dealt to more slices as
+    well, until few enough are empty: it then shares a filled slice with similar sets that
+    stopped before it, and with those that went on. Sets that share no n-gram share nothing.
     """
     found = []
     with np.errstate(over="ignore"):
         for level in range(_level(max(1, -(-len(grams) * percent // 100))), _level(len(grams)) + 1):
             differing = _top(level) * (100 - percent) // percent
             spare = 1 + differing // 10 if differing else 0
-            slices = differing + 1 + spare
-            place = ((grams >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-            filled, first = np.unique(place, return_index=True)
-            sums = np.add.reduceat(_mix(grams + np.uint64(level)), first)
-            if slices - len(filled) > spare:
-                empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), filled)
-                filled, sums = np.append(filled, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-            found.append(_mix(sums + _mix(filled * np.uint64(4096) + np.uint64(level + 1))))
+            for turn in range(_TURNS):
+                slices = differing + 1 + spare
+                place = ((grams >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
+                filled, first = np.unique(place, return_index=True)
+                sums = np.add.reduceat(_mix(grams + np.uint64(level)), first)
+                enough = slices - len(filled) <= spare
+                if not enough and turn == _TURNS - 1:
+                    empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), filled)
+                    filled, sums = np.append(filled, empty), np.append(sums, np.zeros(len(empty), np.uint64))
+                found.append(_mix(sums + _mix(filled * np.uint64(4096) + np.uint64(level + 1))))
+                if enough:
+                    break
+                spare += slices
     return np.concatenate(found)
 
 
