@@ -8,7 +8,7 @@ import pytest
 
 from wayledger.llm.common import HashOf
 from wayledger.llm.components import component_roots
-from wayledger.llm.ngram_join import ngram_set, overlap_counts, similar_documents, slice_signatures
+from wayledger.llm.ngram_join import ngram_set, overlap_counts, similar_documents, slice_signatures, thinned
 
 
 def word_sets(texts, n):
@@ -90,6 +90,27 @@ def test_unrelated_sets_share_no_slice(percent):
         assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
 
 
+def test_thinned_slices_link_the_same_sets():
+    """Each slice is left in one row, and near copies, which share most slices, in few."""
+    rng = np.random.default_rng(5)
+    slices, marks = rng.integers(-50, 50, 90), rng.integers(-(2**62), 2**62, 60)[rng.integers(0, 60, 90)]
+
+    def groups(slices, marks):
+        group = {m: m for m in marks.tolist()}
+        for _ in group:
+            for s in set(slices.tolist()):
+                members = marks[slices == s].tolist()
+                least = min(group[m] for m in members)
+                group.update(dict.fromkeys(members, least))
+        return group
+
+    left = thinned(slices, marks)
+    assert groups(*left) == groups(slices, marks)
+    assert len(np.unique(left[0][np.abs(left[0]) <= 50])) == np.sum(np.abs(left[0]) <= 50)
+    near = thinned(np.tile(np.arange(100), 500), np.repeat(np.arange(500), 100))
+    assert len(near[0]) == 100 + 2 * 499
+
+
 def test_overlap_counts_dense_and_sparse():
     texts = [t.encode() for _, t in random_rows(9, 120)]
     sets = [ngram_set(t, 2, HashOf()) for t in texts]

@@ -32,6 +32,8 @@ _BLOCK_DOCS = 2_000
 _GROWTH = 1.5
 #: Times that a set is dealt to twice the slices. Only n-grams whose hashes begin alike, which hardly occur, need the last.
 _TURNS = 8
+#: Slice signatures that a task thins out at a time.
+_THINNED = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -126,14 +128,38 @@ def _sets(n: int):
     return work
 
 
+def thinned(slices: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that link the same marks through common slices, with each given slice in one row only.
+
+    The least mark of a slice stands for all. Another mark is linked with it by a slice made
+    for the two, once however many slices they share: near copies share most of theirs.
+    """
+    order = np.lexsort((marks, slices))
+    slices, marks = slices[order], marks[order]
+    is_first = np.append(True, slices[1:] != slices[:-1])[: len(slices)]
+    least = marks[is_first][np.cumsum(is_first) - 1]
+    other = marks != least
+    pairs = np.unique(np.stack([marks[other], least[other]], axis=1), axis=0)
+    own = _mix(_mix(pairs[:, 0].view(np.uint64)) + pairs[:, 1].view(np.uint64)).view(np.int64)
+    return np.concatenate([slices[is_first], own, own]), np.concatenate([marks[is_first], pairs[:, 0], pairs[:, 1]])
+
+
 def _slices(n: int, percent: int):
-    """Slice signatures of the sets, each set once in a task however often it comes."""
+    """Slice signatures of the sets, thinned out before they are shuffled.
+
+    However many documents share a slice, it comes from a task in a few rows at most.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = HashOf(), set()
+        marks, found, held = [], [], 0
+
+        def linked() -> pa.RecordBatch:
+            repeated = np.repeat(np.array(marks, np.int64), [len(f) for f in found])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in thinned(np.concatenate(found), repeated)], names=["slice", "mark"])
+
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                marks, found = [], []
                 for text in batch.column(0).slice(at, 200).to_pylist():
                     grams = ngram_set(text, n, hashes)
                     mark = _mark(grams)
@@ -142,9 +168,12 @@ def _slices(n: int, percent: int):
                         seen.add(own)
                         marks.append(mark)
                         found.append(slice_signatures(grams, percent).view(np.int64))
-                if marks:
-                    repeated = np.repeat(np.array(marks, np.int64), [len(f) for f in found])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], names=["slice", "mark"])
+                        held += len(found[-1])
+                    if held >= _THINNED:
+                        yield linked()
+                        marks, found, held = [], [], 0
+        if found:
+            yield linked()
 
     return work
 
@@ -225,7 +254,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "ngram-classes")
 
     # The signatures, larger than the texts, are made on the way into their one shuffle and
-    # name a set by s1 alone: should two classes have it in common, they share a block.
+    # name a set by s1 alone: should two classes have it in common, they share a block. A
+    # slice has a few rows from each task, not one for each document that holds it.
     slices = on_arrow(texts.select("text"), _slices(n, percent), "slice long, mark long")
     agreeing = Window.partitionBy("slice")
     edges = slices.select(F.col("mark").alias("a"), F.min("mark").over(agreeing).alias("b")).where("a <> b")
