@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,8 +53,12 @@ def test_stream_routing_equals_batch_with_restart(spark, odd, tmp_path):
 
 def test_stream_rollback_equals_batch(spark, odd, tmp_path):
     landing = str(tmp_path / "landing")
-    _deliver_in_parts(odd, "service_log", landing, 5)
-    streamed = rollback_monitor.stream_rollback_monitor(spark, odd, out_dir=str(tmp_path / "out"), source=landing)
+    files = _deliver_in_parts(odd, "service_log", str(tmp_path / "all"), 5)
+    os.makedirs(landing)
+    for part in (files[:2], files[2:3], files[3:]):  # the job stops and restarts between deliveries
+        for f in part:
+            os.link(f, os.path.join(landing, os.path.basename(f)))
+        streamed = rollback_monitor.stream_rollback_monitor(spark, odd, out_dir=str(tmp_path / "out"), source=landing)
     batch = service_log.rollback_alerts(spark, odd)
     got, want = _rows(streamed, 0), _rows(batch.select(*streamed.columns), 0)
     assert len(got) == len(want)
@@ -62,6 +67,23 @@ def test_stream_rollback_equals_batch(spark, odd, tmp_path):
         assert (g[2] is None and w[2] is None) or g[2] == pytest.approx(w[2])
 
 
+def test_repeated_requests_are_thinned_out_before_their_shuffle():
+    """Made-up requests: a repeated and a missing delivery id keep one row each."""
+    ids = ["a", None, "a", None, "b", "a"]
+    batch = pa.RecordBatch.from_pydict({"delivery_id": ids, "line_no": [5, 4, 3, 2, 1, 6]})
+    (kept,) = routing_stream.first_of_each_id(iter([batch]))
+    assert sorted(kept.column("line_no").to_pylist()) == [1, 2, 3]
+
+
+def test_rollback_watch_keeps_no_outcomes_in_one_task(spark, odd, tmp_path):
+    """What a micro-batch hands on is the last 100 outcomes, not all of them."""
+    out = tmp_path / "out"
+    alerts = rollback_monitor.stream_rollback_monitor(spark, odd, out_dir=str(out))
+    carried = spark.read.parquet(str(out / "carried"))
+    assert carried.groupBy("batch_id").count().where(f"count > {service_log.ROLLBACK_WINDOW}").isEmpty()
+    assert carried.agg({"_pos": "max"}).first()[0] + 1 == alerts.count()
+
+
 def test_stream_dashboard_counts_equal_batch(spark, odd, tmp_path):
     landing = str(tmp_path / "landing")
     _deliver_in_parts(odd, "service_log", landing, 3)

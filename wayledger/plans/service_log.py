@@ -220,6 +220,11 @@ def rollback_alerts_from(log: DataFrame, window: int = ROLLBACK_WINDOW, threshol
         (F.col("model_version") == CHALLENGER_VERSION) & F.col("absolute_error").isNotNull()
     ).select("line_no", "absolute_error")
     placed = with_global_position(challenger, [F.col("line_no").asc()], pos_col="_pos")
+    return rollback_verdicts(placed, window, threshold)
+
+
+def rollback_verdicts(placed: DataFrame, window: int = ROLLBACK_WINDOW, threshold: float = ROLLBACK_MAE) -> DataFrame:
+    """One verdict per outcome; ``_pos`` is its 0-based place among all outcomes so far."""
     rolled = rolling_over_last(
         placed, "_pos", window,
         {"_mae": F.avg("absolute_error"), "_cnt": F.count("absolute_error")},

@@ -1,27 +1,24 @@
 """Streaming rollback watch over the service log.
 
-State per model key is bounded: the number of challenger outcomes seen and
-the errors of the last 100.  Each micro-batch's new outcomes are processed in
-``line_no`` order, one verdict each, so the result equals the batch
-``rollback_alerts`` whatever the split into micro-batches.  Verdicts go to a
-Parquet file sink (exactly-once with its checkpoint); state and progress live
-in the checkpoint, so a restart resumes with the same state.
+Each micro-batch's new outcomes get their places in ``line_no`` order, one verdict each, by
+the same distributed steps as the batch ``rollback_alerts``, so the result equals it whatever
+the split into micro-batches. From one micro-batch to the next only the last 100 outcomes
+and their places are carried over. Verdicts and carried outcomes go to partitions named after
+the batch id, overwritten on replay, so a restart neither loses nor repeats a verdict.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wayledger.plans.service_log import CHALLENGER_VERSION, ROLLBACK_MAE, ROLLBACK_WINDOW, parse_log_lines
+from wayledger.operators.ordering import with_global_position
+from wayledger.plans.service_log import CHALLENGER_VERSION, ROLLBACK_WINDOW, parse_log_lines, rollback_verdicts
 from wayledger.session import new_output_dir
-from wayledger.streaming.common import run_available, stream_table, table_source
+from wayledger.streaming.common import run_available, stream_table, table_source, write_batch_partition
 
 ALERT_SCHEMA = T.StructType(
     [
@@ -32,54 +29,35 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
-    [T.StructField("count", T.LongType()), T.StructField("recent", T.ArrayType(T.DoubleType()))]
-)
-
-
-def rollback_verdicts(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Advance the last-100 window over this batch's outcomes, one verdict per outcome."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="stable")
-    if state.exists:
-        count, recent = state.get
-        recent = list(recent)
-    else:
-        count, recent = 0, []
-    out = []
-    for line_no, error in zip(rows["line_no"], rows["absolute_error"]):
-        count += 1
-        recent.append(float(error))
-        if len(recent) > ROLLBACK_WINDOW:
-            recent = recent[-ROLLBACK_WINDOW:]
-        if count < ROLLBACK_WINDOW:
-            out.append((int(line_no), count, None, False, f"Insufficient challenger data: {count}/{ROLLBACK_WINDOW} deliveries"))
-            continue
-        mae = sum(recent) / ROLLBACK_WINDOW
-        if mae >= ROLLBACK_MAE:
-            out.append((int(line_no), count, mae, True, f"ROLLBACK_TRIGGERED: MAE {mae:.2f}min exceeds {ROLLBACK_MAE}min threshold"))
-        else:
-            out.append((int(line_no), count, mae, False, f"MAE {mae:.2f}min within acceptable range"))
-    state.update((count, recent))
-    yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
+CARRIED_SCHEMA = "line_no long, absolute_error double, _pos long, batch_id int"
 
 
 def rollback_stream(log_lines: DataFrame, out_dir: str):
-    """Attach the stateful rollback watch and its Parquet sink to a stream of log lines."""
+    """Attach the rollback watch and its ``foreachBatch`` sink to a stream of log lines."""
+    alerts_dir = os.path.join(out_dir, "alerts")
+    carried_dir = os.path.join(out_dir, "carried")
     outcomes = parse_log_lines(log_lines).where(
         (F.col("kind") == "ground_truth")
         & (F.col("model_version") == CHALLENGER_VERSION)
         & F.col("absolute_error").isNotNull()
-    ).select("model_version", "line_no", "absolute_error")
-    verdicts = outcomes.groupBy("model_version").applyInPandasWithState(
-        rollback_verdicts, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    ).select("line_no", "absolute_error")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        placed = with_global_position(batch, [F.col("line_no").asc()], pos_col="_pos")
+        seen = 0
+        if batch_id:
+            carried = batch.sparkSession.read.schema(CARRIED_SCHEMA).parquet(carried_dir)
+            carried = carried.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+            seen = carried.agg(F.coalesce(F.max("_pos") + 1, F.lit(0))).first()[0]
+            placed = placed.withColumn("_pos", F.col("_pos") + seen).unionByName(carried)
+        verdicts = rollback_verdicts(placed).where(F.col("records_so_far") > seen)
+        write_batch_partition(verdicts, alerts_dir, batch_id)
+        write_batch_partition(placed.orderBy(F.col("_pos").desc()).limit(ROLLBACK_WINDOW), carried_dir, batch_id)
+
     return (
-        verdicts.writeStream.format("parquet")
-        .option("path", os.path.join(out_dir, "alerts"))
+        outcomes.writeStream.outputMode("append")
+        .foreachBatch(handle)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-        .outputMode("append")
     )
 
 
@@ -90,4 +68,4 @@ def stream_rollback_monitor(
     target = out_dir or new_output_dir(spark, "stream_rollback_monitor")
     lines = stream_table(spark, source or table_source(data_dir, "service_log"), "service_log")
     run_available(rollback_stream(lines, target))
-    return spark.read.schema(ALERT_SCHEMA).parquet(os.path.join(target, "alerts"))
+    return spark.read.schema(ALERT_SCHEMA).parquet(os.path.join(target, "alerts")).select(*ALERT_SCHEMA.names)

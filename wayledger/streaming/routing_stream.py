@@ -1,7 +1,8 @@
 """Streaming routing: one decision per new delivery, appended as requests arrive.
 
 Seen delivery ids live in the stream's state store (in the checkpoint): the
-raw rows are grouped by exact ``delivery_id`` and a stateful function emits
+raw rows, thinned out to the first of each id before they are shuffled, are
+grouped by exact ``delivery_id`` and a stateful function emits
 the row with the smallest ``line_no`` the first time an id appears, then only
 remembers the id.  Each micro-batch's first-seen rows are cleaned, routed and
 written -- with their audit lines -- into a partition named after the batch
@@ -15,7 +16,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +34,26 @@ from wayledger.streaming.common import run_available, stream_table, table_source
 SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
+def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the smallest-line_no row of each delivery id, null included, in every Arrow batch."""
+    for batch in batches:
+        ids = batch.column("delivery_id").dictionary_encode(null_encoding="encode").indices.to_numpy()
+        order = np.argsort(batch.column("line_no").to_numpy(zero_copy_only=False), kind="stable")
+        _, first = np.unique(ids[order], return_index=True)
+        yield batch.take(pa.array(order[first]))
+
+
 def first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the smallest-line_no row of a delivery id the first time the id is seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    yield rows.loc[[rows["line_no"].idxmin()]]
+    first = None
+    for rows in batches:  # one row is held, however many come
+        if not state.exists and not rows.empty:
+            own = rows.loc[[rows["line_no"].idxmin()]]
+            if first is None or own["line_no"].iloc[0] < first["line_no"].iloc[0]:
+                first = own
+    if first is not None:
+        state.update((True,))
+        yield first
 
 
 def route_stream(
@@ -52,7 +68,8 @@ def route_stream(
     decisions_dir = os.path.join(out_dir, "decisions")
     audit_dir = os.path.join(out_dir, "audit")
     scores = latest_scores(shadow_scores, CHALLENGER_VERSION)
-    first_rows = requests.groupBy("delivery_id").applyInPandasWithState(
+    thinned = requests.mapInArrow(first_of_each_id, requests.schema)
+    first_rows = thinned.groupBy("delivery_id").applyInPandasWithState(
         first_sighting, RAW_SCHEMAS["deliveries"], SEEN_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
