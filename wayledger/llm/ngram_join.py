@@ -29,7 +29,7 @@ from wayledger.llm.components import component_roots
 #: N-grams and documents in one side of a block product at most.
 _BLOCK_GRAMS = 1_500_000
 _BLOCK_DOCS = 2_000
-_GROWTH = 1.5
+_GROWTH = 1.25
 #: Times that a set is dealt to twice the slices. Only n-grams whose hashes begin alike, which hardly occur, need the last.
 _TURNS = 8
 #: Slice signatures that a task thins out at a time.
