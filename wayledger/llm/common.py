@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wayledger.session import new_output_dir
 
+#: Bits that choose a key's place in a bitmap of keys: two megabytes.
+_BITMAP_BITS = 24
 #: Stands for a null document id inside the operators; sorts before every real id.
 NULL_ID = -(2**63)
 
@@ -44,7 +48,37 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    copy.stored_at = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Delete the files that ``stored`` wrote for this very DataFrame, once nothing reads them any more."""
+    spark = copy.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(copy.stored_at)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def with_keys_of(df: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose keys may occur in ``others``: all that do, and few that don't.
+
+    A bitmap of fixed size tells them apart, so that a join that follows need not shuffle the
+    whole of ``df``. The more keys there are, the more other rows stay.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _BITMAP_BITS)
+    words = others.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("bits")).toPandas()
+    bitmap = np.zeros(2 ** (_BITMAP_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    held = df.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def may_occur(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(held.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return df.where(may_occur(place))
 
 
 class HashOf(dict):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayledger.llm.common import stored
+from wayledger.llm.common import discard, stored
 
 
 def _nearest(edges: DataFrame) -> DataFrame:
@@ -32,6 +32,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         smaller = large.join(least, "a")
         hung = smaller.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
         small = stored(hung.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "component-edges")
+        discard(edges)
+        discard(large)
         roots = small.select(F.col("b").alias("a")).join(small.where("a <> b"), "a", "left_semi")
         split = small.where("a <> b").groupBy("a").count().where("count > 1")
         if roots.isEmpty() and split.isEmpty():
