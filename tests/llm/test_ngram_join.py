@@ -8,7 +8,19 @@ import pytest
 
 from wayledger.llm.common import HashOf
 from wayledger.llm.components import component_roots
-from wayledger.llm.ngram_join import ngram_set, overlap_counts, similar_documents, slice_signatures, thinned
+from wayledger.llm.ngram_join import (
+    _sets,
+    commonness,
+    ngram_set,
+    overlap_counts,
+    similar_documents,
+    slice_signatures,
+    thinned,
+)
+
+
+#: Counts that call no n-gram more common than another.
+ALIKE = np.zeros(2**20, np.uint8)
 
 
 def word_sets(texts, n):
@@ -79,17 +91,39 @@ def test_similar_sets_agree_on_a_slice(percent):
             other = np.unique(np.append(other, rng.integers(0, 2**64, max(0, extra), np.uint64)))
             both = len(np.intersect1d(own, other))
             if 100 * both >= percent * (len(own) + len(other) - both):
-                assert np.intersect1d(slice_signatures(own, percent), slice_signatures(other, percent)).size
+                for common in (ALIKE, rng.integers(0, 256, len(ALIKE), np.uint8)):
+                    assert np.intersect1d(slice_signatures(own, percent, common), slice_signatures(other, percent, common)).size
 
 
 @pytest.mark.parametrize("percent", [80, 90])
 def test_unrelated_sets_share_no_slice(percent):
     rng = np.random.default_rng(percent)
     for size in [4, 7, 10, 14, 29, 43, 64, 96, 320, 2000]:
-        found = [np.unique(slice_signatures(np.unique(rng.integers(0, 2**64, size, np.uint64)), percent)) for _ in range(200)]
+        found = [np.unique(slice_signatures(np.unique(rng.integers(0, 2**64, size, np.uint64)), percent, ALIKE)) for _ in range(200)]
         assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_a_common_passage_makes_no_slice(percent):
+    """Sets that have a tenth of their n-grams in common, which many others hold too, share no slice."""
+    rng = np.random.default_rng(percent)
+    passage = rng.integers(0, 2**64, 30, np.uint64)
+    common = ALIKE.copy()
+    common[passage & np.uint64(len(common) - 1)] = 20
+    sets = [np.unique(np.append(passage, rng.integers(0, 2**64, 270, np.uint64))) for _ in range(200)]
+    found = [np.unique(slice_signatures(s, percent, common)) for s in sets]
+    assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
+
+
+def test_common_ngrams_are_told_from_chance(spark):
+    texts = [f"in every one of them {i} " + " ".join(f"w{i}x{j}" for j in range(60)) for i in range(900)]
+    docs = spark.createDataFrame([(0, 0, t.encode()) for t in texts], "_id long, _th long, text binary").repartition(3)
+    counts = docs.mapInArrow(_sets(5), "_id long, _th long, n long, s1 long, s2 long, piece int, counts binary")
+    cells = commonness(counts.where("piece is not null").select("piece", "counts"))
+    [gram] = ngram_set(b"in every one of them", 5, HashOf())
+    assert cells[int(gram) % len(cells)] >= 19 and (cells > 10).sum() == 1
+
+
 def test_thinned_slices_link_the_same_sets():
     """Each slice is left in one row, and near copies, which share most slices, in few."""
     rng = np.random.default_rng(5)

@@ -6,8 +6,10 @@ can hold a link at all, so that the product runs in many small tasks:
 
 * Documents with equal sets form a class, and one member stands for all.
 * Two sets of similarity *t*, the smaller of size *a*, differ in at most *a(1-t)/t* n-grams.
-  With the n-grams dealt to more slices than that by their hash, such sets agree on a whole
-  slice. Documents that agree on a slice, directly or through others, form a block.
+  With the n-grams dealt to more slices than that by their hash, such sets agree on some whole
+  slices. Each set leaves out its least telling slices, those of few and common n-grams, and
+  still agrees with similar sets on one. Documents that do, directly or through others, form
+  a block.
 * In a block, the product adds up the overlap counts: n-grams that many of its documents
   hold as a dense product, rare ones pair by pair. Pairs whose sizes alone rule out the
   similarity are discarded, all others are compared exactly.
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wayledger.llm.common import HashOf, document_key, on_arrow, read_table, runs_of_key, stored, text_or_empty
+from wayledger.llm.common import HashOf, document_key, on_arrow, read_table, runs_of_key, stored, text_or_empty, with_keys_of
 from wayledger.llm.components import component_roots
 
 #: N-grams and documents in one side of a block product at most.
@@ -32,6 +34,10 @@ _BLOCK_DOCS = 2_000
 _GROWTH = 1.25
 #: Times that a set is dealt to twice the slices. Only n-grams whose hashes begin alike, which hardly occur, need the last.
 _TURNS = 8
+#: N-grams are counted in this many cells by their hash, so the counts are rough.
+_CELLS = 2**20
+#: Pieces in which the counts are added up.
+_PIECES = 256
 #: Slice signatures that a task thins out at a time.
 _THINNED = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -74,32 +80,41 @@ def _top(level: int) -> int:
     return top
 
 
-def slice_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the slices of a sorted n-gram set; sets of the asked similarity share one at least.
+def slice_signatures(grams: np.ndarray, percent: int, commonness: np.ndarray) -> np.ndarray:
+    """Hashes of the telling slices of a sorted n-gram set; sets of the asked similarity share one at least.
 
     A set takes part in its own size range, and in the lower one that a similar smaller set
     may lie in. In a range with sets up to size a, sets differ in d = a(1-t)/t n-grams at
-    most, and with d + 1 + e slices they agree on e + 1. So up to e slices without n-grams,
-    which say nothing, can be left out. A set with more of them is dealt to more slices as
-    well, until few enough are empty: it then shares a filled slice with similar sets that
-    stopped before it, and with those that went on. Sets that share no n-gram share nothing.
+    most, and with d + 1 + e slices they agree on e + 1. So each set can leave out its e
+    least telling slices: the best of those that they agree on stays in both. Least telling are
+    slices without n-grams, then those whose rarest n-gram is the most common (``commonness``
+    tells for each cell), then those with the fewest. A set with more than e slices without
+    n-grams is dealt to more slices as well, until few enough are empty: it then shares a
+    filled slice with similar sets that stopped before it, and with those that went on. Sets
+    that share no n-gram share nothing.
     """
     found = []
+    rarity = 255 - commonness[grams & np.uint64(_CELLS - 1)].astype(np.int64)
     with np.errstate(over="ignore"):
         for level in range(_level(max(1, -(-len(grams) * percent // 100))), _level(len(grams)) + 1):
             differing = _top(level) * (100 - percent) // percent
-            spare = 1 + differing // 10 if differing else 0
+            spare = 1 + differing * 6 // 10 if differing else 0
+            mixed = _mix(grams + np.uint64(level))
             for turn in range(_TURNS):
                 slices = differing + 1 + spare
                 place = ((grams >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-                filled, first = np.unique(place, return_index=True)
-                sums = np.add.reduceat(_mix(grams + np.uint64(level)), first)
-                enough = slices - len(filled) <= spare
-                if not enough and turn == _TURNS - 1:
+                first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+                filled, sums = place[first], np.add.reduceat(mixed, first)
+                left_out = spare - (slices - len(filled))
+                if left_out > 0:
+                    size = np.diff(np.append(first, len(grams)))
+                    telling = np.lexsort((sums, size, np.maximum.reduceat(rarity, first)))[left_out:]
+                    filled, sums = filled[telling], sums[telling]
+                elif left_out < 0 and turn == _TURNS - 1:
                     empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), filled)
                     filled, sums = np.append(filled, empty), np.append(sums, np.zeros(len(empty), np.uint64))
                 found.append(_mix(sums + _mix(filled * np.uint64(4096) + np.uint64(level + 1))))
-                if enough:
+                if left_out >= 0:
                     break
                 spare += slices
     return np.concatenate(found)
@@ -111,23 +126,50 @@ def _mark(grams: np.ndarray) -> int:
 
 
 def _sets(n: int):
+    """Size and hashes of each set, then the task's n-gram counts, on a scale of logarithms."""
+    names = ["_id", "_th", "n", "s1", "s2", "piece", "counts"]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = HashOf()
+        hashes, cells = HashOf(), np.zeros(_CELLS, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sizes, one, two = [], [], []
+                sizes, one, two, found = [], [], [], []
                 for text in part.column(2).to_pylist():
                     grams = ngram_set(text, n, hashes)
                     sizes.append(len(grams))
                     one.append(_mark(grams))
                     two.append(_mark(_mix(grams ^ _STEP)))
+                    found.append(grams & np.uint64(_CELLS - 1))
+                cells += np.bincount(np.concatenate(found).view(np.int64), minlength=_CELLS)
                 columns = [part.column(0), part.column(1), *(pa.array(c, pa.int64()) for c in (sizes, one, two))]
-                yield pa.RecordBatch.from_arrays(columns, names=["_id", "_th", "n", "s1", "s2"])
+                columns += [pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+        counts = np.minimum(255, np.round(8 * np.log2(1 + cells))).astype(np.uint8).reshape(_PIECES, -1)
+        columns = [*(pa.nulls(_PIECES, pa.int64()) for _ in range(5)), pa.array(range(_PIECES), pa.int32())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([c.tobytes() for c in counts], pa.binary())], names=names)
 
     return work
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            totals[piece] = totals.get(piece, 0) + 2 ** (np.frombuffer(counts, np.uint8) / 8) - 1
+    columns = [pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, names=["piece", "counts"])
+
+
+def commonness(counts: DataFrame) -> np.ndarray:
+    """For each cell how much more often than chance its n-grams occur, 0 to 255, from the counts of all tasks."""
+    cells = np.zeros((_PIECES, _CELLS // _PIECES))
+    for row in on_arrow(counts.repartition("piece"), _added, "piece int, counts binary").collect():
+        cells[row.piece] = np.frombuffer(row.counts)
+    chance = cells.mean()
+    return np.minimum(255, 2 * np.log2(1 + np.maximum(0, cells - chance - 3 * chance**0.5))).astype(np.uint8).reshape(-1)
+
+
 def thinned(slices: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows that link the same marks through common slices, with each given slice in one row only.
 
@@ -144,7 +186,7 @@ def thinned(slices: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([slices[is_first], own, own]), np.concatenate([marks[is_first], pairs[:, 0], pairs[:, 1]])
 
 
-def _slices(n: int, percent: int):
+def _slices(n: int, percent: int, common: np.ndarray):
     """Slice signatures of the sets, thinned out before they are shuffled.
 
     However many documents share a slice, it comes from a task in a few rows at most.
@@ -167,11 +209,12 @@ def _slices(n: int, percent: int):
                     if len(grams) and own not in seen:
                         seen.add(own)
                         marks.append(mark)
-                        found.append(slice_signatures(grams, percent).view(np.int64))
+                        found.append(slice_signatures(grams, percent, common).view(np.int64))
                         held += len(found[-1])
                     if held >= _THINNED:
                         yield linked()
                         marks, found, held = [], [], 0
+                        seen.clear()
         if found:
             yield linked()
 
@@ -248,7 +291,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     equal in id and text get equal results. Other columns are ignored. No documents: no rows.
     """
     texts = docs.select(*document_key(), text_or_empty().cast("binary").alias("text"))
-    sets = stored(on_arrow(texts, _sets(n), "_id long, _th long, n long, s1 long, s2 long"), "ngram-sets")
+    columns = "_id long, _th long, n long, s1 long, s2 long, piece int, counts binary"
+    sets_and_counts = stored(on_arrow(texts, _sets(n), columns), "ngram-sets")
+    sets = sets_and_counts.where("piece is null").drop("piece", "counts")
+    common = commonness(sets_and_counts.where("piece is not null").select("piece", "counts"))
     first = F.min(F.struct("_id", "_th")).alias("first")
     classes = sets.where("n > 0").groupBy("n", "s1", "s2").agg(first).select("n", "s1", "s2", "first._id", "first._th")
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "ngram-classes")
@@ -256,7 +302,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     # The signatures, larger than the texts, are made on the way into their one shuffle and
     # name a set by s1 alone: should two classes have it in common, they share a block. A
     # slice has a few rows from each task, not one for each document that holds it.
-    slices = on_arrow(texts.select("text"), _slices(n, percent), "slice long, mark long")
+    slices = on_arrow(texts.select("text"), _slices(n, percent, common), "slice long, mark long")
     agreeing = Window.partitionBy("slice")
     edges = slices.select(F.col("mark").alias("a"), F.min("mark").over(agreeing).alias("b")).where("a <> b")
     blocks = component_roots(edges).withColumnRenamed("node", "s1")
@@ -266,7 +312,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         F.greatest(F.ceil(F.sum("n") / _BLOCK_GRAMS), F.ceil(F.count("*") / _BLOCK_DOCS)).cast("int").alias("cuts")
     )
     wanted = blocks.drop("n").join(cuts, "root")
-    chosen = texts.join(wanted, ["_id", "_th"])
+    # Most documents are in no block, and their texts stay where they are.
+    chosen = with_keys_of(texts, wanted, ["_id", "_th"]).join(wanted, ["_id", "_th"])
     # A block too large for one task is cut, and every two of its parts meet once. The texts
     # travel, not their n-grams, which take several times the room.
     own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
