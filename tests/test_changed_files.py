@@ -8,7 +8,10 @@ from wayledger.plans import booking_load
 
 def test_loaded_tables_follow_the_raw_files(spark, data_root, tmp_path):
     folder = str(tmp_path / "raw")
-    shutil.copytree(os.path.join(data_root, "odd"), folder)
+    os.makedirs(folder)
+    for name in os.listdir(os.path.join(data_root, "odd")):
+        # The copy leaves out the modes of the files, which may be read-only.
+        shutil.copyfile(os.path.join(data_root, "odd", name), os.path.join(folder, name))
     before = booking_load.loaded(spark, folder)
     count = before.bookings.count()
     assert booking_load.loaded(spark, folder) is before

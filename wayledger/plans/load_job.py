@@ -2,153 +2,143 @@
 
 Layout under ``warehouse_dir``::
 
-    routes/                      loaded routes (published once, as batch 0)
-    customers/load_batch=<b>/    customers inserted by batch b (incl. placeholders)
-    bookings/load_batch=<b>/     bookings inserted by batch b
-    quarantine/<table>/load_batch=<b>/   rejected raw rows with their failed rules
-    audit/load_batch=<b>/        row accounting of batch b
-    published/batch=<b>/         marker, written last
-
-A batch becomes visible only when its marker exists: readers take the largest
-published batch and read partitions up to it, so they see a whole load or
-none.  A rerun skips published batches (adding nothing); after a stop, the
-next run starts at the first batch without a marker and overwrites whatever
-that batch had partially written.  Rows never change once published, so the
-tables equal the declarative state computed in ``booking_load``.
+    routes/run=<r>/                         loaded routes, written by the first run
+    customers/run=<r>/load_batch=<b>/       customers inserted by batch b (incl. placeholders)
+    bookings/run=<r>/load_batch=<b>/        bookings inserted by batch b
+    checked/<table>/run=<r>/                received rows with every rule that they fail
+    audit/run=<r>/                          row accounting of each batch
+    published/<b>.<r>.<routes run>          marker of batch b, written last
+
+A run takes all batches that wait, reads their raw rows once and writes what they insert.
+It then publishes them one by one in ascending order: a batch's marker makes its rows of all
+three tables visible together, the first marker the routes as well. After a stop, the next run
+starts at the first batch without a marker; what an unfinished run wrote stays invisible.
+
+Rows are inserted if no published row has their key, whatever its batch number, so a batch
+that arrives late adds nothing that is loaded already. Rows never change once published. One
+run works on a warehouse folder at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from wayledger.operators.relational import keep_first
 from wayledger.plans.booking_load import (
     BOOKING_COLUMNS,
     CUSTOMER_COLUMNS,
-    PLACEHOLDER_TEXT,
     ROUTE_COLUMNS,
+    LoadedTables,
     bookings_checked,
     customers_checked,
+    load_batch_audit_from,
+    load_bookings_from,
+    load_customers_from,
     load_routes_from,
     quarantine_routes_from,
 )
+from wayledger.session import new_output_dir
+from wayledger.sources.commits import commit, committed
 from wayledger.sources.tables import RawTables
 
+KEYS = {"routes": "route_id", "customers": "customer_id", "bookings": "booking_id"}
+_TYPES = {
+    "distance_km": "int", "base_fare_xaf": "decimal(18,2)", "daily_departures": "int", "signed_up_on": "date",
+    "booked_ts": "timestamp_ntz", "travel_ts": "timestamp_ntz", "seats": "int", "amount_xaf": "decimal(18,2)",
+    "is_placeholder": "boolean", "load_batch": "int",
+}
+_COLUMNS = {
+    "routes": ROUTE_COLUMNS,
+    "customers": [*CUSTOMER_COLUMNS, "is_placeholder", "load_batch"],
+    "bookings": [*BOOKING_COLUMNS, "load_batch"],
+}
 
-def _path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
 
-
-def _write_partition(df: DataFrame, root: str, column: str, value: int) -> None:
-    (
-        df.withColumn(column, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(root)
-    )
+def _markers(spark: SparkSession, warehouse_dir: str) -> list[tuple[int, str, str]]:
+    """Batch, run and routes run of each published batch: one short name for each delivery."""
+    names = (name.split(".") for name in committed(spark, os.path.join(warehouse_dir, "published")))
+    return sorted((int(batch), run, routes) for batch, run, routes in names)
 
 
 def published_batches(spark: SparkSession, warehouse_dir: str) -> list[int]:
-    try:
-        markers = spark.read.parquet(_path(warehouse_dir, "published"))
-    except AnalysisException:
-        return []
-    # One marker row per published batch: a short list.
-    return sorted(r.batch for r in markers.select("batch").distinct().collect())
-
-
-def _existing(spark: SparkSession, warehouse_dir: str, table: str, before: int, key: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(_path(warehouse_dir, table))
-    except AnalysisException:
-        return None
-    return df.where(F.col("load_batch") < before).select(key)
-
-
-def _anti(df: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
-    return df if existing is None else df.join(existing, key, "left_anti")
-
-
-def _publish_routes(spark: SparkSession, raw: RawTables, warehouse_dir: str) -> None:
-    load_routes_from(raw.routes).write.mode("overwrite").parquet(_path(warehouse_dir, "routes"))
-    quarantine_routes_from(raw.routes).write.mode("overwrite").parquet(_path(warehouse_dir, "quarantine", "routes"))
-    _write_partition(spark.createDataFrame([(0,)], "marker int"), _path(warehouse_dir, "published"), "batch", 0)
-
-
-def _publish_batch(spark: SparkSession, raw: RawTables, warehouse_dir: str, batch: int) -> None:
-    routes = spark.read.parquet(_path(warehouse_dir, "routes"))
-
-    # Each batch's checked rows feed several outputs: keep them for the batch only.
-    cust = customers_checked(raw.customers.where(F.col("load_batch") == batch)).cache()
-    cust_bad = cust.where(F.size("reasons") > 0)
-    cust_ok = cust.where(F.size("reasons") == 0).select(
-        "customer_id", "line_no", "home_city", F.col("signed").alias("signed_up_on"), "segment",
-        "loyalty_tier", "preferred_channel",
-    )
-    known_customers = _existing(spark, warehouse_dir, "customers", batch, "customer_id")
-    new_customers = _anti(keep_first(cust_ok, ["customer_id"], ["line_no"]), known_customers, "customer_id")
-
-    book = bookings_checked(raw.bookings.where(F.col("load_batch") == batch), routes).cache()
-    book_bad = book.where(F.size("reasons") > 0)
-    book_ok = book.where(F.size("reasons") == 0).select(
-        "booking_id", "customer_id", "route_id", F.col("booked").alias("booked_ts"),
-        F.col("travel").alias("travel_ts"), "seats", F.col("amount").alias("amount_xaf"), "channel", "status",
-        "line_no",
-    )
-    new_bookings = _anti(
-        keep_first(book_ok, ["booking_id"], ["line_no"]),
-        _existing(spark, warehouse_dir, "bookings", batch, "booking_id"),
-        "booking_id",
-    )
-
-    placeholders = _anti(
-        _anti(book_ok.select("customer_id").distinct(), known_customers, "customer_id"),
-        new_customers.select("customer_id"),
-        "customer_id",
-    ).select(
-        "customer_id", F.lit(PLACEHOLDER_TEXT).alias("home_city"), F.lit(None).cast("date").alias("signed_up_on"),
-        F.lit(PLACEHOLDER_TEXT).alias("segment"), F.lit(PLACEHOLDER_TEXT).alias("loyalty_tier"),
-        F.lit(PLACEHOLDER_TEXT).alias("preferred_channel"), F.lit(True).alias("is_placeholder"),
-    )
-    inserted_customers = new_customers.select(*CUSTOMER_COLUMNS, F.lit(False).alias("is_placeholder")).unionByName(
-        placeholders
-    )
-
-    _write_partition(inserted_customers, _path(warehouse_dir, "customers"), "load_batch", batch)
-    _write_partition(new_bookings.select(*BOOKING_COLUMNS), _path(warehouse_dir, "bookings"), "load_batch", batch)
-    _write_partition(cust_bad.select("line_no", "customer_id", "reasons"), _path(warehouse_dir, "quarantine", "customers"), "load_batch", batch)
-    _write_partition(book_bad.select("line_no", "booking_id", "reasons"), _path(warehouse_dir, "quarantine", "bookings"), "load_batch", batch)
-
-    written_c = spark.read.parquet(_path(warehouse_dir, "customers")).where(F.col("load_batch") == batch)
-    written_b = spark.read.parquet(_path(warehouse_dir, "bookings")).where(F.col("load_batch") == batch)
-    counts = (
-        cust.agg(F.count(F.lit(1)).alias("rc"), F.count_if(F.size("reasons") > 0).alias("qc"))
-        .crossJoin(written_c.agg(F.count_if(~F.col("is_placeholder")).alias("ic"), F.count_if("is_placeholder").alias("pc")))
-        .crossJoin(book.agg(F.count(F.lit(1)).alias("rb"), F.count_if(F.size("reasons") > 0).alias("qb")))
-        .crossJoin(written_b.agg(F.count(F.lit(1)).alias("ib")))
-    )
-    audit = counts.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("customers").alias("table_name"), F.col("rc").alias("rows_received"),
-                         F.col("ic").alias("rows_inserted"), F.col("qc").alias("rows_quarantined"),
-                         (F.col("rc") - F.col("ic") - F.col("qc")).alias("rows_ignored"), F.col("pc").alias("placeholders")),
-                F.struct(F.lit("bookings").alias("table_name"), F.col("rb").alias("rows_received"),
-                         F.col("ib").alias("rows_inserted"), F.col("qb").alias("rows_quarantined"),
-                         (F.col("rb") - F.col("ib") - F.col("qb")).alias("rows_ignored"), F.lit(0).cast("long").alias("placeholders")),
-            )
-        ).alias("a")
-    ).select("a.*").where(F.col("rows_received") > 0)
-    _write_partition(audit, _path(warehouse_dir, "audit"), "load_batch", batch)
-    cust.unpersist()
-    book.unpersist()
-    # Last: the marker that makes the batch visible.
-    _write_partition(spark.createDataFrame([(batch,)], "marker int"), _path(warehouse_dir, "published"), "batch", batch)
+    return [batch for batch, _, _ in _markers(spark, warehouse_dir)]
+
+
+def _read(spark: SparkSession, warehouse_dir: str, table: str, runs: set[str]) -> DataFrame:
+    """A table as written by the given runs; the schema is given, as a run may have inserted nothing."""
+    schema = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in [*_COLUMNS[table], "run"])
+    root = os.path.join(warehouse_dir, table)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*[os.path.join(root, f"run={r}") for r in sorted(runs)])
+
+
+def published_tables(spark: SparkSession, warehouse_dir: str, last_batch: int | None = None) -> dict[str, DataFrame]:
+    """Routes, customers and bookings as readers see them, up to ``last_batch`` if given."""
+    markers = [m for m in _markers(spark, warehouse_dir) if last_batch is None or m[0] <= last_batch]
+    batch_of_run = F.concat_ws(".", "load_batch", "run")
+    visible = batch_of_run.isin([f"{batch}.{run}" for batch, run, _ in markers])
+    tables = {"routes": _read(spark, warehouse_dir, "routes", {routes for _, _, routes in markers})}
+    for table in ("customers", "bookings"):
+        tables[table] = _read(spark, warehouse_dir, table, {run for _, run, _ in markers}).where(visible)
+    return {table: df.select(*_COLUMNS[table]) for table, df in tables.items()}
+
+
+def published_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Row accounting of every published batch."""
+    markers = _markers(spark, warehouse_dir)
+    audit = spark.read.parquet(os.path.join(warehouse_dir, "audit"))
+    return audit.where(F.concat_ws(".", "load_batch", "run").isin([f"{b}.{r}" for b, r, _ in markers])).drop("run")
+
+
+class _WaitingBatches(LoadedTables):
+    """What the batches of one run add to the published tables, each step written before the next reads it."""
+
+    def __init__(self, raw: RawTables, waiting: DataFrame, warehouse_dir: str, run: str, routes_run: str):
+        super().__init__(raw)
+        self.waiting, self.warehouse_dir, self.run = waiting, warehouse_dir, run
+        self.known = published_tables(raw.spark, warehouse_dir)
+        if routes_run == run:
+            self._write(load_routes_from(raw.routes), "routes")
+            self._write(quarantine_routes_from(raw.routes), "checked/routes")
+        self._routes = _read(raw.spark, warehouse_dir, "routes", {routes_run}).select(*ROUTE_COLUMNS)
+        self.checked = {
+            "bookings": self._write(bookings_checked(self._own(raw.bookings), self._routes), "checked/bookings"),
+            "customers": self._write(customers_checked(self._own(raw.customers)), "checked/customers"),
+        }
+        self._bookings = self._insert("bookings", load_bookings_from(raw.bookings, self._routes, self.checked_bookings))
+        received = self.checked["customers"].select(*raw.customers.columns)
+        self._customers = self._insert("customers", load_customers_from(received, None, self._routes, self.checked_bookings))
+        self.raw = _Received(raw, received)
+        self._write(load_batch_audit_from(self), "audit")
+
+    def _own(self, raw: DataFrame) -> DataFrame:
+        return raw.join(F.broadcast(self.waiting), "load_batch", "left_semi")
+
+    def _write(self, df: DataFrame, table: str, *partitions: str) -> DataFrame:
+        path = os.path.join(self.warehouse_dir, table, f"run={self.run}")
+        df.write.partitionBy(*partitions).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def _insert(self, table: str, rows: DataFrame) -> DataFrame:
+        new = rows.join(self.known[table].select(KEYS[table]), KEYS[table], "left_anti")
+        return self._write(new.hint("rebalance", "load_batch"), table, "load_batch")
+
+    @property
+    def checked_bookings(self) -> DataFrame:
+        return self.checked["bookings"]
+
+
+class _Received(RawTables):
+    """Raw tables of which the customers are those that one run received."""
+
+    def __init__(self, raw: RawTables, customers: DataFrame):
+        super().__init__(raw.spark, raw.data_dir, raw.fmt)
+        self.customers = customers
 
 
 def run_load(
@@ -157,44 +147,50 @@ def run_load(
     warehouse_dir: str,
     batches: list[int] | None = None,
     stop_after: int | None = None,
+    last_batch: int | None = None,
 ) -> list[int]:
-    """Load routes, then each batch in ascending order; return the batches published now.
+    """Load the batches that wait, in ascending order; return those published now.
 
-    ``stop_after`` (optional) ends the run after that many batches, as an
-    operator would when loading a backlog in slices.
+    ``batches`` names the batches to load (default: all in the raw files), ``last_batch`` the
+    last of them, and ``stop_after`` ends the run after that many, as an operator would when
+    loading a backlog in slices.
     """
     raw = RawTables(spark, raw_dir)
-    done = set(published_batches(spark, warehouse_dir))
-    if 0 not in done:
-        _publish_routes(spark, raw, warehouse_dir)
+    markers = _markers(spark, warehouse_dir)
     if batches is None:
         present = raw.customers.select("load_batch").union(raw.bookings.select("load_batch")).distinct()
         # Batch numbers: one row per monthly delivery.
-        batches = sorted(r.load_batch for r in present.collect() if r.load_batch is not None)
-    now = []
-    for batch in batches:
-        if batch in done:
-            continue
-        if stop_after is not None and len(now) >= stop_after:
-            break
-        _publish_batch(spark, raw, warehouse_dir, batch)
-        now.append(batch)
-    return now
-
-
-def published_tables(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """Routes, customers, bookings and audit as of the last published batch."""
-    upto = max([b for b in published_batches(spark, warehouse_dir)] or [-1])
-
-    def upto_last(table: str) -> DataFrame:
-        return spark.read.parquet(_path(warehouse_dir, table)).where(F.col("load_batch") <= upto)
-
-    return {
-        "routes": spark.read.parquet(_path(warehouse_dir, "routes")).select(*ROUTE_COLUMNS),
-        "customers": upto_last("customers"),
-        "bookings": upto_last("bookings"),
-        "audit": upto_last("audit"),
-    }
+        batches = [r.load_batch for r in present.collect() if r.load_batch is not None]
+    done = {batch for batch, _, _ in markers}
+    waiting = sorted(b for b in set(batches) - done if last_batch is None or b <= last_batch)[:stop_after]
+    if not waiting:
+        return []
+    run = uuid.uuid4().hex
+    routes_run = markers[0][2] if markers else run
+    numbers = spark.createDataFrame([(b,) for b in waiting], T.StructType([T.StructField("load_batch", T.IntegerType())]))
+    _WaitingBatches(raw, numbers, warehouse_dir, run, routes_run)
+    for batch in waiting:
+        commit(spark, os.path.join(warehouse_dir, "published"), f"{batch}.{run}.{routes_run}")
+    return waiting
+
+
+def published_load_state(spark: SparkSession, data_dir: str, last_batch: int = 20, warehouse_dir: str | None = None) -> DataFrame:
+    """The three booking tables as readers see them once ``last_batch`` is published, in one listing.
+
+    Loads what is missing up to that batch first. Shows what a report saw on the day of a
+    given delivery.
+    """
+    target = warehouse_dir or new_output_dir(spark, "published_load")
+    run_load(spark, data_dir, target, last_batch=last_batch)
+    tables = published_tables(spark, target, last_batch)
+    columns = ["load_batch", *BOOKING_COLUMNS, *CUSTOMER_COLUMNS[1:], "is_placeholder", *ROUTE_COLUMNS[1:]]
+
+    def listed(table: str, df: DataFrame) -> DataFrame:
+        own = [(F.col(c) if c in df.columns else F.lit(None)).cast(_TYPES.get(c, "string")).alias(c) for c in columns]
+        return df.select(F.lit(table).alias("table_name"), F.col(KEYS[table]).alias("row_key"), *own)
+
+    routes, customers, bookings = (listed(table, tables[table]) for table in KEYS)
+    return routes.unionByName(customers).unionByName(bookings)
 
 
 def main(argv: list[str] | None = None) -> None:

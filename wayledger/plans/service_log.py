@@ -52,30 +52,42 @@ ROLLBACK_MAE = 9.5
 DRIFT_WINDOW = 100
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Routing and ground-truth records of ``(line_no, line)`` rows; unreadable lines dropped."""
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Add to rows with a ``line`` its ``kind``, ``payload`` and, where it cannot be read, the ``reason``.
+
+    ``kind`` is null for lines that are no records. A record line whose marker is nowhere
+    followed by a blank has ``no_payload``; one whose payload is not exactly one JSON object
+    has ``bad_json``.
+    """
     line = F.col("line")
     kind = F.when(line.contains("ROUTING_DECISION:"), F.lit(ROUTING)).when(
         line.contains("GROUND_TRUTH:"), F.lit(GROUND_TRUTH)
     )
-    marker = F.when(kind == ROUTING, F.lit("ROUTING_DECISION: ")).otherwise(F.lit("GROUND_TRUTH: "))
+    marker = F.when(F.col("kind") == ROUTING, F.lit("ROUTING_DECISION: ")).otherwise(F.lit("GROUND_TRUTH: "))
     at = F.instr(line, marker)
     payload = F.trim(F.substring(line, at + F.length(marker), 1 << 30))
-    staged = lines.select(
-        "line_no", kind.alias("kind"),
-        F.when(kind.isNotNull() & (at > 0), payload).alias("_payload"),
-    ).where(F.col("_payload").isNotNull())
+    staged = lines.withColumn("kind", kind).withColumn("payload", F.when(F.col("kind").isNotNull() & (at > 0), payload))
     # Exactly one JSON object: wrapping it in [...] must give a one-element array.
-    staged = staged.where(
-        F.col("_payload").startswith("{")
-        & (F.json_array_length(F.concat(F.lit("["), F.col("_payload"), F.lit("]"))) == 1)
+    one_object = F.col("payload").startswith("{") & (
+        F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
     )
-    parsed = staged.withColumn("_j", F.from_json("_payload", PAYLOAD_SCHEMA))
+    reason = F.when(F.col("payload").isNull(), "no_payload").when(~F.coalesce(one_object, F.lit(False)), "bad_json")
+    return staged.withColumn("reason", F.when(F.col("kind").isNotNull(), reason))
+
+
+def record_fields() -> list[Column]:
+    """The fields of a judged record line, those of the other kind null."""
     is_routing = F.col("kind") == ROUTING
     fields = [F.col("_j.timestamp").alias("event_ts"), F.col("_j.model_version").alias("model_version")]
     fields += [F.when(is_routing, F.col(f"_j.{f}")).alias(f) for f in ROUTING_FIELDS]
-    fields += [F.when(~is_routing, F.col(f"_j.{f}")).alias(f) for f in OUTCOME_FIELDS]
-    return parsed.select("line_no", "kind", *fields)
+    return fields + [F.when(~is_routing, F.col(f"_j.{f}")).alias(f) for f in OUTCOME_FIELDS]
+
+
+def parse_log_lines(lines: DataFrame) -> DataFrame:
+    """Routing and ground-truth records of ``(line_no, line)`` rows; unreadable lines dropped."""
+    readable = judged_lines(lines).where(F.col("kind").isNotNull() & F.col("reason").isNull())
+    parsed = readable.withColumn("_j", F.from_json("payload", PAYLOAD_SCHEMA))
+    return parsed.select("line_no", "kind", *record_fields())
 
 
 _PARSED: dict[tuple[str, str], tuple[tuple, DataFrame]] = {}
@@ -216,23 +228,30 @@ def drift_baseline_from(log: DataFrame, start: float | None = None, end: float |
 
 def rollback_alerts_from(log: DataFrame, window: int = ROLLBACK_WINDOW, threshold: float = ROLLBACK_MAE) -> DataFrame:
     """One verdict per challenger outcome, in arrival (line_no) order."""
+    return rollback_verdicts(placed_challenger_outcomes(log).drop("event_ts"), window, threshold)
+
+
+def placed_challenger_outcomes(log: DataFrame) -> DataFrame:
+    """The challenger's outcomes with an error, and ``_pos``, their 0-based place in arrival order."""
     challenger = outcome_records_of(log).where(
         (F.col("model_version") == CHALLENGER_VERSION) & F.col("absolute_error").isNotNull()
-    ).select("line_no", "absolute_error")
-    placed = with_global_position(challenger, [F.col("line_no").asc()], pos_col="_pos")
-    return rollback_verdicts(placed, window, threshold)
+    ).select("line_no", "event_ts", "absolute_error")
+    return with_global_position(challenger, [F.col("line_no").asc()], pos_col="_pos")
+
+
+def rolled_errors(placed: DataFrame, window: int = ROLLBACK_WINDOW, threshold: float = ROLLBACK_MAE) -> DataFrame:
+    """Add ``_mae``, the mean error of the last ``window`` outcomes, and whether it calls for rollback."""
+    rolled = rolling_over_last(placed, "_pos", window, {"_mae": F.avg("absolute_error")})
+    return rolled.withColumn("rollback_triggered", (F.col("_pos") + 1 >= window) & (F.col("_mae") >= threshold))
 
 
 def rollback_verdicts(placed: DataFrame, window: int = ROLLBACK_WINDOW, threshold: float = ROLLBACK_MAE) -> DataFrame:
     """One verdict per outcome; ``_pos`` is its 0-based place among all outcomes so far."""
-    rolled = rolling_over_last(
-        placed, "_pos", window,
-        {"_mae": F.avg("absolute_error"), "_cnt": F.count("absolute_error")},
-    )
+    rolled = rolled_errors(placed, window, threshold)
     so_far = F.col("_pos") + 1
     enough = so_far >= window
     mae = F.when(enough, F.col("_mae"))
-    triggered = enough & (F.col("_mae") >= threshold)
+    triggered = F.col("rollback_triggered")
     text = fixed(F.col("_mae"), 2)
     message = (
         F.when(~enough, F.format_string(f"Insufficient challenger data: %d/{window} deliveries", so_far))
@@ -245,7 +264,7 @@ def rollback_verdicts(placed: DataFrame, window: int = ROLLBACK_WINDOW, threshol
     )
 
 
-def drift_alerts_from(
+def drifted_decisions(
     log: DataFrame,
     baseline_distance: float = 12.5,
     baseline_hour: float = 12.0,
@@ -253,18 +272,38 @@ def drift_alerts_from(
     hour_shift: float = 2.0,
     window: int = DRIFT_WINDOW,
 ) -> DataFrame:
-    """One drift verdict per routing decision over the last ``window`` decisions."""
+    """Routing decisions with their place ``_pos`` and ``drift``: 'distance', 'hour' or null.
+
+    Drift means that the mean over the last ``window`` decisions lies further from the baseline
+    than the shift; distance comes first.
+    """
     routing = routing_records(log).select("line_no", "distance_km", "hour_of_day")
     placed = with_global_position(routing, [F.col("line_no").asc()], pos_col="_pos")
     rolled = rolling_over_last(
         placed, "_pos", window,
         {"_dist": F.avg("distance_km"), "_hour": F.avg("hour_of_day")},
     )
+    drift = F.when(F.abs(F.col("_dist") - baseline_distance) > distance_shift, "distance").when(
+        F.abs(F.col("_hour") - baseline_hour) > hour_shift, "hour"
+    )
+    return rolled.withColumn("drift", F.when(F.col("_pos") + 1 >= window, drift))
+
+
+def drift_alerts_from(
+    log: DataFrame,
+    baseline_distance: float = 12.5,
+    baseline_hour: float = 12.0,
+    distance_shift: float = 5.0,
+    hour_shift: float = 2.0,
+    window: int = DRIFT_WINDOW,
+) -> DataFrame:
+    """One drift verdict per routing decision over the last ``window`` decisions."""
+    rolled = drifted_decisions(log, baseline_distance, baseline_hour, distance_shift, hour_shift, window)
     enough = F.col("_pos") + 1 >= window
     d_shift = F.abs(F.col("_dist") - baseline_distance)
     h_shift = F.abs(F.col("_hour") - baseline_hour)
-    dist_hit = enough & F.col("_dist").isNotNull() & (d_shift > distance_shift)
-    hour_hit = enough & ~dist_hit & F.col("_hour").isNotNull() & (h_shift > hour_shift)
+    dist_hit = F.col("drift").eqNullSafe("distance")
+    hour_hit = F.col("drift").eqNullSafe("hour")
     message = (
         F.when(~enough, F.lit("Insufficient logs for drift check"))
         .when(

@@ -62,10 +62,16 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_log_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, text: bool = False
 ) -> DataFrame:
-    """Run the dashboard over the service-log stream until caught up; return the latest snapshot."""
+    """Run the dashboard over the service-log stream until caught up; return the latest snapshot.
+
+    With ``text``, ``source`` is a folder that log files arrive in, as the service wrote them.
+    """
     target = out_dir or new_output_dir(spark, "stream_log_monitor")
-    lines = stream_table(spark, source or table_source(data_dir, "service_log"), "service_log")
+    if text:
+        lines = spark.readStream.text(source).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+    else:
+        lines = stream_table(spark, source or table_source(data_dir, "service_log"), "service_log")
     run_available(log_monitor_stream(lines, target))
     return latest_snapshot(spark, target)
