@@ -3,13 +3,23 @@
 import json
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from wayledger.llm import chat_format, toxicity
-from wayledger.llm.html_text import ContentWeights, count_kinds, extract_main_text, fit_weights, learn_weights, main_text
+from wayledger.llm.html_text import (
+    ContentWeights,
+    Token,
+    best_stretch,
+    count_kinds,
+    extract_main_text,
+    fit_weights,
+    learn_weights,
+    main_text,
+)
 from wayledger.llm.quality import with_quality
 from wayledger.llm.simhash import as_text, fingerprints, likeness, near_fingerprints
 
@@ -158,6 +168,51 @@ def test_inside_an_article_whole_class_names_count():
     assert main_text(page, ContentWeights()) == "One two"
 
 
+@pytest.fixture(scope="module")
+def usual_weights():
+    """Learned from pages with menus, adverts and footers around an article of paragraphs."""
+    return learn_weights(sum((count_kinds(PAGE) for _ in range(50)), Counter()))
+
+
+def test_paragraphs_in_elements_of_their_own_are_kept(usual_weights):
+    short = "".join(f"<div>Short paragraph number {i}.</div>" for i in range(5))
+    assert main_text(f"<body>{short}</body>", usual_weights) == " ".join(f"Short paragraph number {i}." for i in range(5))
+    page = f"<body><div>Headline</div><div>{'long text ' * 40}</div><div>Last line</div></body>"
+    assert main_text(page, usual_weights) == "Headline " + "long text " * 40 + "Last line"
+
+
+@pytest.mark.parametrize("attributes", [
+    'div id="comments"', 'section id="comments"', 'div id="cookie-notice"', 'div class="left-sidebar"', 'div class="newsletter-box"',
+])
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_what_is_no_article_inside_one_is_left_out(usual_weights, around, attributes):
+    page = f"<{around}><p>First words.</p><{attributes}><p>These are not.</p></{attributes.split()[0]}><p>Last words.</p></{around}>"
+    assert main_text(page, usual_weights) == "First words. Last words."
+
+
+@pytest.mark.parametrize("attributes", ['section id="related-work"', 'h2 id="search"', 'div class="comment-syntax"', 'div class="has-sidebar"'])
+def test_names_that_tell_the_subject_leave_the_text(usual_weights, attributes):
+    page = f"<article><p>First words.</p><{attributes}>These too.</{attributes.split()[0]}><p>Last words.</p></article>"
+    assert main_text(page, usual_weights) == "First words. These too. Last words."
+
+
+@pytest.mark.parametrize("tag", ["<script ", "<p ", "<![CDATA[", "</div "])
+def test_unclosed_tags_take_no_longer_than_other_text(tag):
+    start = time.perf_counter()
+    main_text(tag * (100_000 // len(tag)), ContentWeights())
+    assert time.perf_counter() - start < 1
+
+
+def test_best_stretch_equals_brute_force():
+    rng = random.Random(6)
+    for _ in range(40):
+        parts = [Token(rng.choice(["word p", "tag p", "tag div"]), rng.choice([None, "a", "a b c"])) for _ in range(14)]
+        weights = ContentWeights({"word p": 0.7, "tag p": -0.9, "tag div": -1.6})
+        scores = [weights.score(t) for t in parts]
+        best = max(sum(scores[i:j]) for i in range(15) for j in range(i, 15))
+        assert sum(scores[best_stretch(parts, weights)]) == pytest.approx(best)
+
+
 def test_a_form_around_the_page_keeps_its_text():
     prose = " ".join(f"w{i}" for i in range(60))
     fields = '<label for="q">Find</label><input id="q"><select><option>A</select><button>Go</button>'

@@ -49,6 +49,10 @@ _ASIDE_CLASSES = set(
     " post-navigation sidebar widget related related-posts related-articles recommended share sharing share-buttons social social-share"
     " sharedaddy comments comments-area comment-list comment-respond disqus navigation complementary contentinfo search".split()
 )
+#: Words for a mere container, which say nothing of what it holds.
+_BOXES = set("area block body bottom box container content form inner left list outer panel region right row section top wrap wrapper".split())
+#: Ids of sections that hold what readers wrote; others may stem from a heading.
+_READER_IDS = {"comments", "respond", "disqus_thread"}
 #: Elements whose ids are mostly made from headings and so say nothing of their part in the page.
 _ANCHORED = set("h1 h2 h3 h4 h5 h6 p section".split())
 _CONTENT = {"article", "main"}
@@ -68,8 +72,10 @@ _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+#: A tag that the page ends in (``open``) is looked for first: no other pattern then reads on to the end in vain.
 _PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
+    r"(?P<open><[!?/a-zA-Z][^>]*\Z)"
+    r"|<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
     rf"|<(?P<raw>{_RAW.replace(' ', '|')})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/)?(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.DOTALL | re.IGNORECASE,
@@ -106,6 +112,20 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     )
 
 
+def _names_an_aside(name: str) -> bool:
+    """Whether a name says that its element is no part of the article around it.
+
+    The last word of a name tells what the element is, those before it what it is about: a
+    ``left-sidebar`` or a ``newsletter-box`` is left out, ``comment-syntax`` is not.
+    """
+    if name in _ASIDE_CLASSES:
+        return True
+    words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+    while len(words) > 1 and words[-1] in _BOXES:
+        words.pop()
+    return bool(words) and not _LAYOUT_NAME.match(name) and name not in _CONTENT_NAMES and words[-1] in _ASIDE_NAMES
+
+
 def _is_aside(tag: str, written: str, inside_content: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not inside_content):
         return True
@@ -115,9 +135,11 @@ def _is_aside(tag: str, written: str, inside_content: bool) -> bool:
     if _is_hidden(attributes):
         return True
     named = {n for a in ("class", "role") for n in attributes.get(a, "").split()}
-    if inside_content:
-        return not named & _CONTENT_NAMES and bool(named & _ASIDE_CLASSES)
     own_id = attributes.get("id", "").strip()
+    if inside_content:
+        if tag in _ANCHORED:
+            return not named & _CONTENT_NAMES and (bool(named & _ASIDE_CLASSES) or (tag == "section" and own_id in _READER_IDS))
+        return not named & _CONTENT_NAMES and any(map(_names_an_aside, [*named, own_id]))
     if tag not in _ANCHORED:
         named.add(own_id)
     elif tag == "section" and own_id in _ASIDE_NAMES:
@@ -162,6 +184,9 @@ def tokens(page: str) -> list[Token]:
     for part in _PART.finditer(page):
         add_text(page[at : part.start()])
         at = part.end()
+        if part["open"]:
+            add_text(part[0])
+            continue
         tag = (part["tag"] or "").lower()
         if not tag:
             if part[0].startswith("<![CDATA["):
@@ -172,16 +197,19 @@ def tokens(page: str) -> list[Token]:
                 _, aside, content, form = open_elements[-1]
                 found.append(Token("tag br", " ", aside, content, form=form))
             continue
+        _, aside, content, form = open_elements[-1]
         if part["end"]:
             for depth in range(len(open_elements) - 1, 0, -1):
                 if open_elements[depth][0] == tag:
+                    # The end of an element belongs to it like its start.
+                    _, aside, content, form = open_elements[depth]
                     del open_elements[depth:]
                     break
         else:
             ended = _INLINE_PARTS if tag in _INLINE_PARTS else {"p", *_INLINE_PARTS}
             while len(open_elements) > 1 and (open_elements[-1][0] in ended or open_elements[-1][0] in _CLOSES.get(tag, ())):
                 open_elements.pop()
-        _, aside, content, form = open_elements[-1]
+            _, aside, content, form = open_elements[-1]
         if not part["end"] and tag not in _VOID:
             if tag == "form" and not form:
                 forms += 1
