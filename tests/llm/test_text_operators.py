@@ -268,6 +268,24 @@ def test_layouts_become_the_same_turns(spark):
     assert {r.layout for r in made.where("conv_id >= 90").collect()} == {"unknown"}
 
 
+def test_odd_records_stop_no_task_and_lose_no_text(spark):
+    """Chats made up for the test: other types, half a character, deep nesting, fields of no mapping."""
+    deep = '{"prompt": "a", "response": "b", "x": ' + "[" * 500 + "]" * 500 + "}"
+    records = [
+        ('{"prompt": 5, "response": true}', [("user", "5"), ("assistant", "true")]),
+        ('{"prompt": "\\ud800x", "response": null}', [("user", "\ufffdx"), ("assistant", "")]),
+        (deep, [("user", "a"), ("assistant", "b")]),
+        ("[" * 200_000, []),
+        ('{"id": 7, "messages": [{"role": "user", "name": "Ann", "content": "a"}, {"role": 1, "content": 2}, "b"]}', [("user", "a"), ("1", "2"), ("", "b")]),
+        ('{"instruction": "a", "output": "b", "prompt": "c", "meta": {"input": 1}}', [("user", "a"), ("assistant", "b")]),
+        ('{"ask": "a", "tell": "b"}', [("user", "a"), ("assistant", "b")]),
+    ]
+    own = {**chat_format.LAYOUTS, "own": {"turns": [("user", "ask"), ("assistant", "tell")]}}
+    rows = spark.createDataFrame([(i, r) for i, (r, _) in enumerate(records)], "conv_id long, record string")
+    found = {r.conv_id: [tuple(t) for t in r.turns] for r in chat_format.read_back(chat_format.format_records(rows, own)).collect()}
+    assert found == {i: turns for i, (_, turns) in enumerate(records)}
+
+
 def test_records_of_turns_keep_order_and_nulls(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "q"), (None, 0, None, "x")]
     records = chat_format.records_of_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))

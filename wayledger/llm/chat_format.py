@@ -1,8 +1,8 @@
 """Turns chat records of different layouts into one text format with a loss mask.
 
-A record's layout is known by its schema fingerprint: a hash of its nested field paths. The
-fingerprint selects a declarative mapping that says where roles and texts lie. The canonical
-turns are written with a template whose control strings cannot occur inside a text:
+A record's layout is known by its schema fingerprint: a hash of its nested field paths, as far
+as mappings use them. It selects the declarative mapping that says where roles and texts lie.
+The canonical turns are written with a template whose control strings cannot occur inside a text:
 
     ### role: text</turn>
 
@@ -26,15 +26,17 @@ from wayledger.llm.common import on_arrow
 
 ASSISTANT = "assistant"
 _OPEN, _END = "### ", "</turn>\n"
+#: Half of a character that takes two units in JSON's escapes, without the other half.
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 _SCHEMA = "conv_id long, text string, loss array<struct<start:long,end:long>>, layout string"
 
 
-def field_paths(value: Any, path: str = "") -> set[str]:
-    """Nested field paths of a record; the entries of a list share one path."""
-    if isinstance(value, dict):
-        return set().union(*(field_paths(v, f"{path}.{k}") for k, v in value.items())) or {path + "{}"}
-    if isinstance(value, list):
-        return set().union(*(field_paths(v, path + "[]") for v in value)) or {path + "[]"}
+def field_paths(value: Any, path: str = "", depth: int = 4) -> set[str]:
+    """Nested field paths of a record, as deep as mappings reach; the entries of a list share one path."""
+    if isinstance(value, dict) and depth:
+        return set().union(*(field_paths(v, f"{path}.{k}", depth - 1) for k, v in value.items())) or {path + "{}"}
+    if isinstance(value, list) and depth:
+        return set().union(*(field_paths(v, path + "[]", depth - 1) for v in value)) or {path + "[]"}
     return {path}
 
 
@@ -43,50 +45,68 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
+#: Names of roles in other layouts.
+ROLES = {"human": "user", "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT}
 #: Layouts by name. ``turns`` lists fixed turns as (role, field); ``each`` names a list of
-#: turns and the fields of role and text in it. ``optional`` fields may be missing.
+#: turns and the fields of role and text in it, ``roles`` other names of roles there.
+#: ``optional`` fields may be missing.
 LAYOUTS: dict[str, dict] = {
     "prompt": {"turns": [("system", "system"), ("user", "prompt"), (ASSISTANT, "response")], "optional": {"system"}},
     "completion": {"turns": [("user", "prompt"), (ASSISTANT, "completion")]},
     "question": {"turns": [("user", "question"), (ASSISTANT, "answer")]},
     "instruction": {"turns": [("system", "system"), ("user", "instruction"), ("user", "input"), (ASSISTANT, "output")], "optional": {"system", "input"}},
     "messages": {"turns": [("system", "system")], "each": ("messages", "role", "content"), "optional": {"system"}},
-    "conversations": {"turns": [("system", "system")], "each": ("conversations", "from", "value"), "optional": {"system"}},
+    "conversations": {"turns": [("system", "system")], "each": ("conversations", "from", "value"), "optional": {"system"}, "roles": ROLES},
 }
-#: Names of roles in other layouts.
-ROLES = {"human": "user", "gpt": ASSISTANT, "bot": ASSISTANT, "model": ASSISTANT}
+def _fields(layout: dict) -> set[str]:
+    """Paths of the fields that a mapping uses."""
+    fields = {f".{f}" for _, f in layout["turns"]}
+    if "each" in layout:
+        parent, role, text = layout["each"]
+        fields |= {f".{parent}[].{role}", f".{parent}[].{text}"}
+    return fields
+
 
+class Mappings:
+    """Chooses the mapping of a record by the fingerprint of its schema."""
 
-def _known_schemas() -> dict[str, str]:
-    known = {}
-    for name, layout in LAYOUTS.items():
-        fields = {f".{f}" for _, f in layout["turns"]}
-        if "each" in layout:
-            parent, role, text = layout["each"]
-            fields |= {f".{parent}[].{role}", f".{parent}[].{text}"}
-        optional = sorted(layout.get("optional", ()))
-        for chosen in range(1 << len(optional)):
-            left_out = {f".{f}" for i, f in enumerate(optional) if chosen >> i & 1}
-            known[fingerprint(fields - left_out)] = name
-    return known
+    def __init__(self, layouts: dict[str, dict]):
+        self.layouts = layouts
+        self.fields = {name: _fields(layout) for name, layout in layouts.items()}
+        self.schemas: dict[str, str] = {}
+        for name, layout in layouts.items():
+            optional = sorted(layout.get("optional", ()))
+            for chosen in range(1 << len(optional)):
+                left_out = {f".{f}" for i, f in enumerate(optional) if chosen >> i & 1}
+                self.schemas.setdefault(fingerprint(self.fields[name] - left_out), name)
 
+    def of(self, record: dict) -> str | None:
+        """The mapping that uses the most of a record's fields, the first of equals; other fields don't matter."""
+        paths = field_paths(record)
+        used = sorted((paths & fields for fields in self.fields.values()), key=len, reverse=True)
+        return next((self.schemas[f] for f in map(fingerprint, used) if f in self.schemas), None)
 
-SCHEMAS = _known_schemas()
 
+def _as_text(value: Any) -> str:
+    """A role or text as such: null is empty, numbers and the like are as JSON writes them."""
+    text = value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+    return _HALF_CHARACTER.sub("\ufffd", text)
 
-def canonical_turns(record: dict) -> tuple[str, list[tuple[str, str]]]:
+
+def canonical_turns(record: dict, mappings: Mappings) -> tuple[str, list[tuple[str, str]]]:
     """Name of the record's layout and its turns as (role, text); null roles and texts become empty."""
-    name = SCHEMAS.get(fingerprint(field_paths(record)))
+    name = mappings.of(record)
     if name is None:
         return "unknown", []
-    layout = LAYOUTS[name]
-    turns = [(role, record[f]) for role, f in layout["turns"] if f in record]
+    layout = mappings.layouts[name]
+    turns = [(role, _as_text(record[f])) for role, f in layout["turns"] if f in record]
     if "each" in layout:
         parent, role, text = layout["each"]
         for turn in record[parent]:
-            own = turn.get(role) or ""
-            turns.append((ROLES.get(own, own) if name == "conversations" else own, turn.get(text)))
-    return name, [(role, text or "") for role, text in turns]
+            said = turn if isinstance(turn, dict) else {text: turn}
+            own = _as_text(said.get(role))
+            turns.append((layout.get("roles", {}).get(own, own), _as_text(said.get(text))))
+    return name, turns
 
 
 def escape(text: str) -> str:
@@ -119,16 +139,20 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     return turns
 
 
-def format_records(records: DataFrame) -> DataFrame:
+def format_records(records: DataFrame, layouts: dict[str, dict] = LAYOUTS) -> DataFrame:
     """Format chat records; one row per record.
 
-    Takes ``conv_id`` and ``record`` (JSON text in any of the known layouts). Returns
+    Takes ``conv_id`` and ``record`` (JSON text in any of ``layouts``, which may hold mappings
+    of the caller's own). Fields that no mapping uses make no difference. Returns
     ``conv_id``, the formatted ``text``, ``loss`` (spans of code points that training counts)
     and ``layout``. Records that are null, no JSON object or of an unknown layout keep their
-    row, with layout ``unknown`` and an empty text, so that none goes missing unseen.
+    row, with layout ``unknown`` and an empty text, so that none goes missing unseen. So do
+    records nested too deeply to be read. Half a character becomes U+FFFD.
     Repeated records give repeated rows; other columns are ignored.
     """
 
+    mappings = Mappings(layouts)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
@@ -136,9 +160,9 @@ def format_records(records: DataFrame) -> DataFrame:
             for raw in batch.column(1).to_pylist():
                 try:
                     record = json.loads(raw or "null")
-                except ValueError:
+                except (ValueError, RecursionError):
                     record = None
-                layout, turns = canonical_turns(record) if isinstance(record, dict) else ("unknown", [])
+                layout, turns = canonical_turns(record, mappings) if isinstance(record, dict) else ("unknown", [])
                 text, spans = format_turns(turns)
                 texts.append(text)
                 losses.append([{"start": a, "end": b} for a, b in spans])
