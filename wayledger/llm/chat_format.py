@@ -150,7 +150,6 @@ def format_records(records: DataFrame, layouts: dict[str, dict] = LAYOUTS) -> Da
     records nested too deeply to be read. Half a character becomes U+FFFD.
     Repeated records give repeated rows; other columns are ignored.
     """
-
     mappings = Mappings(layouts)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
