@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +9,7 @@ from wayledger.plans import routing, service_log
 from wayledger.plans.deliveries import delivery_tables
 from wayledger.sources.tables import RawTables
 from wayledger.streaming import log_monitor, rollback_monitor, routing_stream
+from wayledger.streaming.seen_ids import SeenIds
 
 
 def _deliver_in_parts(src_dir, name, landing, parts):
@@ -67,12 +67,27 @@ def test_stream_rollback_equals_batch(spark, odd, tmp_path):
         assert (g[2] is None and w[2] is None) or g[2] == pytest.approx(w[2])
 
 
-def test_repeated_requests_are_thinned_out_before_their_shuffle():
-    """Made-up requests: a repeated and a missing delivery id keep one row each."""
-    ids = ["a", None, "a", None, "b", "a"]
-    batch = pa.RecordBatch.from_pydict({"delivery_id": ids, "line_no": [5, 4, 3, 2, 1, 6]})
-    (kept,) = routing_stream.first_of_each_id(iter([batch]))
-    assert sorted(kept.column("line_no").to_pylist()) == [1, 2, 3]
+@pytest.mark.parametrize("batches", [1, 2, 7, 16, 100, 273])
+def test_segments_cover_each_micro_batch_once(batches):
+    covered = []
+    for name in SeenIds(None, "", fan_in=4).segments(batches):
+        level, start = map(int, name.split("-"))
+        covered += range(start, start + 4**level)
+    assert covered == list(range(batches))
+
+
+def test_seen_ids_survive_merges_and_replays(spark, tmp_path):
+    """Made-up ids, a missing one included, over five micro-batches, two of which run twice."""
+    seen = SeenIds(spark, str(tmp_path / "seen"), fan_in=2)
+    batches = [["a", "b"], ["b", None], [], [None, "c", "a"], ["d", "c", "e"]]
+    new = []
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        rows = spark.createDataFrame([(i,) for i in batches[number]], "delivery_id string")
+        fresh = seen.unseen(rows, "delivery_id", number)
+        new.append({r.delivery_id for r in fresh.collect()})
+        seen.add(fresh, "delivery_id", number)
+    assert new == [{"a", "b"}, {None}, {None}, set(), {"c"}, {"c"}, {"d", "e"}]
+    assert os.path.isdir(tmp_path / "seen" / "segment=2-0")
 
 
 def test_rollback_watch_keeps_no_outcomes_in_one_task(spark, odd, tmp_path):

@@ -1,59 +1,31 @@
 """Streaming routing: one decision per new delivery, appended as requests arrive.
 
-Seen delivery ids live in the stream's state store (in the checkpoint): the
-raw rows, thinned out to the first of each id before they are shuffled, are
-grouped by exact ``delivery_id`` and a stateful function emits
-the row with the smallest ``line_no`` the first time an id appears, then only
-remembers the id.  Each micro-batch's first-seen rows are cleaned, routed and
+The ids decided so far are stored in hash buckets. Each micro-batch is reduced to the
+row with the smallest ``line_no`` of each ``delivery_id``; rows whose id an earlier
+micro-batch decided are dropped, and the rest are cleaned, routed and
 written -- with their audit lines -- into a partition named after the batch
 id, overwritten on replay, so a restart resumes from the checkpoint without
-losing or repeating a decision.  Work per batch grows with the batch, not
-with the number of decisions so far.
+losing or repeating a decision.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wayledger.plans.accuracy import latest_scores
-from wayledger.plans.deliveries import clean_deliveries_from
+from wayledger.plans.deliveries import clean_deliveries_from, dedupe_deliveries_from
 from wayledger.plans.routing import CHALLENGER_VERSION, DECISION_COLUMNS, decide, routing_audit_lines
 from wayledger.session import new_output_dir
-from wayledger.sources.tables import RAW_SCHEMAS, RawTables
+from wayledger.sources.tables import RawTables
 from wayledger.streaming.common import run_available, stream_table, table_source, write_batch_partition
+from wayledger.streaming.seen_ids import SeenIds
 
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the smallest-line_no row of each delivery id, null included, in every Arrow batch."""
-    for batch in batches:
-        ids = batch.column("delivery_id").dictionary_encode(null_encoding="encode").indices.to_numpy()
-        order = np.argsort(batch.column("line_no").to_numpy(zero_copy_only=False), kind="stable")
-        _, first = np.unique(ids[order], return_index=True)
-        yield batch.take(pa.array(order[first]))
-
-
-def first_sighting(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-line_no row of a delivery id the first time the id is seen."""
-    first = None
-    for rows in batches:  # one row is held, however many come
-        if not state.exists and not rows.empty:
-            own = rows.loc[[rows["line_no"].idxmin()]]
-            if first is None or own["line_no"].iloc[0] < first["line_no"].iloc[0]:
-                first = own
-    if first is not None:
-        state.update((True,))
-        yield first
+DECISION_SCHEMA = (
+    "delivery_id string, routed_to_challenger boolean, model_version string, prediction_minutes double, routing_reason string"
+)
 
 
 def route_stream(
@@ -64,25 +36,26 @@ def route_stream(
     breaker_open: bool = False,
     challenger_available: bool = True,
 ):
-    """Attach first-sighting state and the routing ``foreachBatch`` sink to a stream of raw delivery rows."""
+    """Attach the routing ``foreachBatch`` sink to a stream of raw delivery rows."""
     decisions_dir = os.path.join(out_dir, "decisions")
     audit_dir = os.path.join(out_dir, "audit")
     scores = latest_scores(shadow_scores, CHALLENGER_VERSION)
-    thinned = requests.mapInArrow(first_of_each_id, requests.schema)
-    first_rows = thinned.groupBy("delivery_id").applyInPandasWithState(
-        first_sighting, RAW_SCHEMAS["deliveries"], SEEN_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    seen = SeenIds(spark, os.path.join(out_dir, "seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = clean_deliveries_from(batch)
+        first = dedupe_deliveries_from(batch).persist()
+        fresh = clean_deliveries_from(seen.unseen(first, "delivery_id", batch_id))
         requests_now = fresh.select("delivery_id", "requested_at", "distance_km", "raining")
         decisions = decide(requests_now, scores, breaker_open, challenger_available)
         write_batch_partition(decisions, decisions_dir, batch_id)
-        written = spark.read.parquet(decisions_dir).where(F.col("batch_id") == batch_id).drop("batch_id")
+        written = spark.read.schema(f"{DECISION_SCHEMA}, batch_id int").parquet(decisions_dir)
+        written = written.where(F.col("batch_id") == batch_id).drop("batch_id")
+        seen.add(written, "delivery_id", batch_id)
         write_batch_partition(routing_audit_lines(written, requests_now), audit_dir, batch_id, fmt="text")
+        first.unpersist()
 
     return (
-        first_rows.writeStream.outputMode("append")
+        requests.writeStream.outputMode("append")
         .foreachBatch(handle)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     )
@@ -95,4 +68,4 @@ def stream_route_requests(
     target = out_dir or new_output_dir(spark, "stream_route_requests")
     requests = stream_table(spark, source or table_source(data_dir, "deliveries"), "deliveries")
     run_available(route_stream(spark, requests, RawTables(spark, data_dir).shadow_scores, target))
-    return spark.read.parquet(os.path.join(target, "decisions")).select(*DECISION_COLUMNS)
+    return spark.read.schema(DECISION_SCHEMA).parquet(os.path.join(target, "decisions")).select(*DECISION_COLUMNS)
