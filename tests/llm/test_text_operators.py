@@ -6,6 +6,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from wayledger.llm.html_text import (
     learn_weights,
     main_text,
 )
-from wayledger.llm.quality import with_quality
+from wayledger.llm.quality import COVERAGE_LIMITS, LINE_LIMIT, with_quality
 from wayledger.llm.simhash import as_text, fingerprints, likeness, near_fingerprints
 
 
@@ -60,6 +61,35 @@ def test_quality_keeps_prose_and_rejects_repetition(spark):
     assert {r.doc_id: r.kept for r in with_quality(docs).collect()} == {1: True, 2: False}
 
 
+def plain_repeated_share(text, n):
+    """Share of a text's characters in n-grams of words that it holds twice."""
+    words = text.split()
+    grams = [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
+    times = Counter(grams)
+    inside = {j for i, gram in enumerate(grams) if times[gram] > 1 for j in range(i, i + n)}
+    return sum(len(words[j]) for j in inside) / max(sum(map(len, words)), 1)
+
+
+def test_quality_coverage_and_verdict_equal_brute_force(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(150):
+        lines = [" ".join(f"w{rng.randrange(300)}" for _ in range(rng.randint(4, 25))) for _ in range(rng.randint(1, 9))]
+        texts.append("\n".join(lines + rng.choices(lines, k=rng.choice([0, 0, 1, 2, 4]))))
+    kept = 0
+    for r in with_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        shares = {n: plain_repeated_share(texts[r.doc_id], n) for n in COVERAGE_LIMITS}
+        assert [r[f"repeated_{n}_share"] for n in shares] == pytest.approx(list(shares.values()))
+        lines = texts[r.doc_id].split("\n")
+        again = [line for i, line in enumerate(lines) if line in lines[:i]]
+        in_lines = sum(len(w) for line in again for w in line.split()) / len("".join(texts[r.doc_id].split()))
+        assert r.dup_line_share == pytest.approx(in_lines)
+        within = all(share <= COVERAGE_LIMITS[n] for n, share in shares.items()) and in_lines <= LINE_LIMIT
+        assert r.kept == (within and not r.base_failed)
+        kept += r.kept
+    assert 0 < kept < len(texts)
+
+
 def labelled_texts(seed, count, insults):
     """Made-up texts, of which every fourth holds an insult."""
     rng = random.Random(seed)
@@ -86,6 +116,32 @@ def test_toxicity_finds_unseen_misspellings(spark):
     assert toxicity.with_toxicity(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_slopes_equal_numeric_ones(monkeypatch):
+    monkeypatch.setattr(toxicity, "BUCKETS", 50)
+    known = toxicity.LabelledTexts(*labelled_texts(3, 12, ["stupid"]))
+    rng = np.random.default_rng(1)
+    params = [rng.normal(0, 1, (50, 3)), rng.normal(0, 1, (3, 2)), np.array([0.3, -0.4])]
+    slopes, share = known.slopes(params, 2.0)
+
+    def loss(params):
+        vectors, softmax, bias = params
+        words = [vectors[own].mean(0) for own in np.split(known.buckets, known.begin[1:])]
+        stretches = [np.mean([words[w] for w in own], 0) for own in np.split(known.words, known.starts[1:])]
+        total = 0.0
+        for text, label in enumerate(known.wanted.astype(int)):
+            of_text = np.flatnonzero(known.text_of == text)
+            logits = sum(share[i] * stretches[i] for i in of_text) @ softmax + bias
+            total += np.log(np.exp(logits).sum()) - logits[label]
+        return total / len(known.wanted)
+
+    for which, param in enumerate(params):
+        for at in [tuple(rng.integers(param.shape)) for _ in range(12)]:
+            up, down = [p.copy() for p in params], [p.copy() for p in params]
+            up[which][at] += 1e-5
+            down[which][at] -= 1e-5
+            assert slopes[which][at] == pytest.approx((loss(up) - loss(down)) / 2e-5, abs=1e-7)
+
+
 def test_toxicity_without_usable_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
@@ -109,6 +165,21 @@ def test_near_fingerprints_equal_all_pairs(spark):
     assert {tuple(r) for r in found} == wanted and len(found) == len(wanted)
 
 
+def test_fingerprint_bits_equal_a_plain_vote(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["a", "b", "été", "d", "e"], k=rng.randint(1, 30))) for _ in range(40)]
+    pairs = {(a, b) for t in texts for a, b in zip(t.split(), [*t.split()[1:], None], strict=True)}
+    hashed = spark.createDataFrame(sorted(pairs, key=str), "a string, b string").select("a", "b", F.xxhash64("a", "b")).collect()
+    votes = {(a, b): h for a, b, h in hashed}
+    found = fingerprints(spark.createDataFrame(list(enumerate(texts)), "k long, text string"), "text", ["k"])
+    for k, fingerprint in found.collect():
+        words = texts[k].split()
+        own = [votes[pair] for pair in zip(words, [*words[1:], None], strict=True)]
+        for bit in range(64):
+            balance = sum(1 if h >> bit & 1 else -1 for h in own)
+            assert (fingerprint >> bit & 1) == (balance > 0)
+
+
 def test_fingerprints_follow_the_text(spark):
     rng = random.Random(7)
     text = " ".join(f"w{rng.randrange(900)}" for _ in range(400))

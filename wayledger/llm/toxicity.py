@@ -4,6 +4,8 @@ A word's vector is the mean of its character n-gram vectors and its own, so a mi
 that the labels never showed still lies near the words it resembles. The vectors and the
 softmax are trained together in numpy. A text is read in short stretches of words and
 scores as its worst stretch, so one abusive sentence counts in a long text as in a short one.
+Training begins with all stretches of a text and narrows down to the worst ones, since early on
+nobody knows which those are.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ STRETCH = 8
 FIT_DOCUMENTS = 4_000
 EPOCHS = 60
 LEAST_TEXTS = 5
-STEP_LENGTHS = (2.0, 0.02, 0.1)
+STEP_LENGTHS = (1.0, 0.02, 0.1)
+#: How sharply the last step of a fit prefers a text's worst stretches; the first ones hardly do.
+SHARPNESS = 10.0
 _MARKS = ".,;:!?\"'()[]{}*#$%&-_"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,11 +97,6 @@ def _means(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts) / np.diff(np.append(starts, len(values)))
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges that begin at ``starts``, one range after another."""
-    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 @dataclass
 class ToxicityModel:
     """``weights`` is each bucket's vector times the difference of the two softmax columns."""
@@ -116,48 +115,65 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(worst + self.bias, -30, 30))), known
 
 
+class LabelledTexts:
+    """Labelled texts as numbers: the stretches of each text, their words, and the subwords of each word."""
+
+    def __init__(self, texts: Sequence[str], labels: Sequence[int]) -> None:
+        codes = WordCodes()
+        self.wanted = np.asarray(labels, np.float64)
+        self.words, self.starts, self.first = codes.stream(texts)
+        self.sizes = np.diff(np.append(self.starts, len(self.words)))
+        self.buckets, self.begin = subwords(codes.new)
+        self.amount = np.diff(np.append(self.begin, len(self.buckets)))
+        self.text_of = np.repeat(np.arange(len(texts)), np.diff(np.append(self.first, len(self.starts))))
+
+    def common_buckets(self, least: int) -> np.ndarray:
+        """Which buckets hold subwords of at least ``least`` texts."""
+        n = len(self.begin)
+        in_text = np.unique(np.repeat(self.text_of, self.sizes) * n + self.words) % n
+        return np.bincount(self.buckets, np.repeat(np.bincount(in_text, minlength=n), self.amount), BUCKETS) >= least
+
+    def slopes(self, params: Sequence[np.ndarray], sharp: float) -> tuple[list[np.ndarray], np.ndarray]:
+        """Slopes of the mean log loss by subword vectors, softmax and bias, and each stretch's share.
+
+        A text's value is the mean of its stretches' values, weighted by those shares: equal ones
+        at ``sharp`` 0, all on the worst stretch at infinity. The slopes take the shares as given.
+        """
+        vectors, softmax, bias = params
+        side = softmax[:, 1] - softmax[:, 0]
+        value = _means(_means((vectors @ side)[self.buckets], self.begin)[self.words], self.starts)
+        share = np.exp(np.maximum(sharp * (value - np.maximum.reduceat(value, self.first)[self.text_of]), -50))
+        share /= np.add.reduceat(share, self.first)[self.text_of]
+        pooled = np.add.reduceat(share * value, self.first)
+        likely = 1 / (1 + np.exp(-np.clip(pooled + bias[1] - bias[0], -30, 30)))
+        pull = (likely - self.wanted) / len(self.wanted)
+        on_word = np.bincount(self.words, np.repeat(pull[self.text_of] * share / self.sizes, self.sizes), len(self.begin))
+        on_bucket = np.bincount(self.buckets, np.repeat(on_word / self.amount, self.amount), BUCKETS)
+        on_side = vectors.T @ on_bucket
+        return [np.outer(on_bucket, side), np.stack([-on_side, on_side], 1), np.array([-pull.sum(), pull.sum()])], share
+
+
 def fit(texts: Sequence[str], labels: Sequence[int], epochs: int = EPOCHS) -> ToxicityModel:
     """Train subword vectors and softmax together by full-batch steps with momentum.
 
     With only one class among the labels (or no labels) there is nothing to tell apart:
     every text then scores close to that class (0 without labels).
     """
-    wanted = np.asarray(labels, np.float64)
-    if not len(wanted) or wanted.min() == wanted.max():
-        return ToxicityModel(np.zeros(BUCKETS), 12.0 if len(wanted) and wanted[0] else -12.0)
-    codes = WordCodes()
-    words, starts, first = codes.stream(texts)
-    ends = np.append(starts[1:], len(words))
-    buckets, begin = subwords(codes.new)
-    amount = np.diff(np.append(begin, len(buckets)))
-    stretch_of = np.repeat(np.arange(len(texts)), np.diff(np.append(first, len(starts))))
-
+    if len(set(labels)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS), 12.0 if len(labels) and labels[0] else -12.0)
+    known = LabelledTexts(texts, labels)
     # Only subwords that several texts hold can tell classes apart; the others keep zero vectors.
-    text_of = np.repeat(stretch_of, ends - starts)
-    in_texts = np.bincount(np.unique(text_of * len(codes) + words) % len(codes), minlength=len(codes))
-    common = np.bincount(buckets, np.repeat(in_texts, amount), BUCKETS) >= LEAST_TEXTS
+    common = known.common_buckets(LEAST_TEXTS)[:, None]
     rng = np.random.default_rng(7)
     params = [
-        np.where(common[:, None], rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)), 0),  # subword vectors
+        np.where(common, rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)), 0),  # subword vectors
         rng.normal(0, 1, (DIMENSIONS, 2)),  # softmax
         np.array([0.0, -2.0]),
     ]
     steps = [np.zeros_like(p) for p in params]
-    for _ in range(epochs):
-        vectors, softmax, bias = params
-        side = softmax[:, 1] - softmax[:, 0]
-        value = _means(_means((vectors @ side)[buckets], begin)[words], starts)
-        # The worst stretch of each text speaks for it.
-        worst = np.lexsort((value, stretch_of))[np.append(first[1:], len(starts)) - 1]
-        likely = 1 / (1 + np.exp(-np.clip(value[worst] + bias[1] - bias[0], -30, 30)))
-        pull = (likely - wanted) / len(wanted)
-        size = ends[worst] - starts[worst]
-        on_word = np.bincount(words[_ranges(starts[worst], size)], np.repeat(pull / size, size), len(codes))
-        touched = np.flatnonzero(on_word)
-        grams = _ranges(begin[touched], amount[touched])
-        on_bucket = np.bincount(buckets[grams], np.repeat((on_word / amount)[touched], amount[touched]), BUCKETS) * common
-        on_side = vectors.T @ on_bucket
-        slopes = [np.outer(on_bucket, side), np.stack([-on_side, on_side], 1), np.array([-pull.sum(), pull.sum()])]
+    for turn in range(epochs):
+        slopes, _ = known.slopes(params, SHARPNESS * (turn + 1) / epochs)
+        slopes[0] *= common
         # Steps of one length for each group of weights: what many texts agree on moves most.
         for param, slope, step, length in zip(params, slopes, steps, STEP_LENGTHS, strict=True):
             step *= 0.9
