@@ -101,6 +101,17 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
     assert read_token_files(write_token_files(docs.limit(0), folder, tokenizer_file("byte_bpe_50k.json")), folder).count() == 0
 
 
+def test_files_of_several_record_batches_are_read_back_whole(spark, tmp_path):
+    """Sequences of 2 ids: a record batch holds 512 ids, and no document ends where one does."""
+    texts = ["one two three " * 37, *["a few more words"] * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    folder = str(tmp_path / "ids")
+    found = read_token_files(write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"), length=2), folder)
+    sums = {r.doc_id: r.ids_crc32 for r in found.collect()}
+    wanted = {t: zlib.crc32(np.array([*ids_of("byte_bpe_50k.json", t), 0], "<u4").tobytes()) for t in set(texts)}
+    assert sums == {i: wanted[t] for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("windows", [1, 8])
 def test_packing_places_every_id_once(spark, windows):
     rng = random.Random(windows)

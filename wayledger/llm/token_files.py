@@ -56,13 +56,15 @@ class SequenceWriter:
 
     def _write(self, whole: bool) -> None:
         ids = np.concatenate(self.held) if self.held else np.zeros(0, self.id_type)
-        fit = len(ids) // self.length * self.length if whole else len(ids)
+        # Readers find a sequence by its number, so all record batches but the last are full.
+        size = _BATCH * self.length
+        fit = len(ids) // size * size if whole else len(ids)
         ids, rest = ids[:fit], ids[fit:]
         pad = -len(ids) % self.length
         mask = np.arange(len(ids) + pad) < len(ids)
         ids = np.concatenate([ids, np.zeros(pad, self.id_type)])
-        for at in range(0, len(ids), _BATCH * self.length):
-            part = slice(at, at + _BATCH * self.length)
+        for at in range(0, len(ids), size):
+            part = slice(at, at + size)
             columns = [_list_array(ids[part], self.length), _list_array(mask[part], self.length)]
             self.file.write_batch(pa.record_batch(columns, schema=self.schema))
         self.held, self.waiting = [rest], len(rest)

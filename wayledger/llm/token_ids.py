@@ -75,6 +75,8 @@ class TextEncoder:
         self._clear()
 
         self._bytes = byte_characters()
+        self._blank = self._bytes[ord(" ")]
+        self._merge = self.tokenizer.model.tokenize
         self.marks = {"": b"", "\n": self._whole("\n")}
         self.words: dict[str, bytes] = {}
         self.plain_words = True
@@ -104,10 +106,14 @@ class TextEncoder:
         if marks not in self.marks:
             self.marks[marks] = self._whole(marks)
         unit = word.lower() if self.blank_free else " " + word if blank else word
-        if unit not in self.words:
-            shown = unit.encode().decode("latin-1").translate(self._bytes) if blank or not unit.isascii() else unit
-            self.words[unit] = _packed([t.id for t in self.tokenizer.model.tokenize(shown)])
-        return self.words[unit] + self.marks[marks]
+        ids = self.words.get(unit)
+        if ids is None:
+            if word.isascii():  # letters stand for themselves in the byte alphabet
+                shown = self._blank + word if blank else unit
+            else:
+                shown = unit.encode().decode("latin-1").translate(self._bytes)
+            ids = self.words[unit] = _packed([t.id for t in self._merge(shown)])
+        return ids + self.marks[marks] if marks else ids
 
     def _ids(self, piece) -> bytes:
         """Ids of a piece inside its text.
@@ -118,7 +124,11 @@ class TextEncoder:
         """
         if isinstance(piece, tuple):
             return self._whole(piece[0])
-        if self.plain_words:
+        if self.plain_words and "\n" not in piece:
+            ids = self._plain(piece, blank=not self.blank_free)
+            if ids is not None:
+                return ids
+        elif self.plain_words:
             ids = b""
             for i, part in enumerate(piece.split("\n")):
                 own = self._plain(part, blank=not i and not self.blank_free)
