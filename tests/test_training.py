@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayledger.plans import paired, training
-from wayledger.plans.deliveries import chronological_split_from
+from wayledger.plans.deliveries import PREPARED_COLUMNS, chronological_split_from, delivery_tables
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,27 @@ def test_selection_scoring_and_evaluation(spark, run):
     assert result.sample_size <= holdout_rows
     segments = spark.read.parquet(os.path.join(run.out_dir, "segments"))
     assert {"status", "required_n_for_1min_diff"} <= set(segments.columns)
+
+
+class _Fitted(Exception):
+    """Ends a job where its first fit begins."""
+
+
+JOBS = {
+    training: lambda rows, out: training.train_candidates_from(rows, out, "v"),
+}
+
+
+@pytest.mark.parametrize("module", JOBS, ids=lambda m: m.__name__.split(".")[-1])
+def test_partitions_of_a_fit_do_not_grow_with_the_table(spark, sf_small, tmp_path, monkeypatch, module):
+    class Pipeline:
+        def fit(self, rows):
+            raise _Fitted(rows.rdd.glom().map(len).collect())
+
+    monkeypatch.setattr(module, "build_pipeline", lambda regressor: Pipeline())
+    monkeypatch.setattr(training, "FIT_ROWS", 20)
+    prepared = delivery_tables(spark, sf_small).enriched.select(*PREPARED_COLUMNS).coalesce(1)
+    with pytest.raises(_Fitted) as found:
+        JOBS[module](prepared, str(tmp_path))
+    sizes = found.value.args[0]
+    assert sum(sizes) > 80 and max(sizes) < 40
