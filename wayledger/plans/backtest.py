@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayledger.plans.deliveries import PREPARED_COLUMNS, delivery_tables
-from wayledger.plans.training import LABEL, build_pipeline, candidate_regressors, feature_frame
+from wayledger.plans.training import LABEL, build_pipeline, candidate_regressors, dealt_evenly, feature_frame
 from wayledger.session import new_output_dir
 
 #: Quarters that the first model, the one never refitted, learns from.
@@ -40,7 +40,7 @@ def retraining_backtest_from(prepared: DataFrame, out_dir: str, model: str = "gr
     def fitted(last: int) -> PipelineModel:
         """The model of all quarters before number ``last``."""
         known = rows.where((F.col("quarter") < quarters[last]) & F.col(LABEL).isNotNull())
-        found = build_pipeline(candidate_regressors()[model]).fit(known)
+        found = build_pipeline(candidate_regressors()[model]).fit(dealt_evenly(known))
         path = os.path.join(out_dir, "models", f"before-{quarters[last]}")
         found.write().overwrite().save(path)
         count, mae = found.transform(known).agg(F.count("*"), error("prediction")).first()
