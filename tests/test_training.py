@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from wayledger.plans import backtest, paired, training
+from wayledger.plans import backtest, feature_importance, paired, training
 from wayledger.plans.deliveries import PREPARED_COLUMNS, chronological_split_from, delivery_tables
 
 
@@ -54,6 +54,7 @@ class _Fitted(Exception):
 JOBS = {
     training: lambda rows, out: training.train_candidates_from(rows, out, "v"),
     backtest: backtest.retraining_backtest_from,
+    feature_importance: lambda rows, out: feature_importance.importances(rows, "history", out),
 }
 
 

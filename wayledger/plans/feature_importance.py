@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wayledger.operators.ordering import with_global_position
 from wayledger.plans.deliveries import chronological_split_from
 from wayledger.plans.training import (
-    CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, build_pipeline, candidate_regressors, feature_frame, history_and_holdout,
+    CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED, build_pipeline, candidate_regressors, dealt_evenly, feature_frame,
+    history_and_holdout,
 )
 from wayledger.session import new_output_dir
 
@@ -50,7 +51,7 @@ def importances(part: DataFrame, name: str, out_dir: str, model: str = "gradient
     period = known.agg(F.min("requested_at"), F.max("requested_at"), F.count("*")).first()
     if not period[2] or judged.isEmpty():
         return dict.fromkeys(FEATURES)
-    fitted = build_pipeline(candidate_regressors()[model]).fit(known)
+    fitted = build_pipeline(candidate_regressors()[model]).fit(dealt_evenly(known))
     path = os.path.join(out_dir, "models", name)
     fitted.write().save(path)
     errors = fitted.transform(with_exchanged_features(judged)).groupBy("exchanged").agg(
