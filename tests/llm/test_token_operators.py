@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from wayledger.llm.bpe import MergeTrees, coder, encoded_texts, round_trip_digests
-from wayledger.llm.packing import pack_documents
+from wayledger.llm.packing import _Rows, pack_documents
 from wayledger.llm.token_files import TokenFile, read_token_files, write_token_files
 from wayledger.llm.token_ids import TextEncoder, tokenizer_file
 
@@ -35,6 +35,28 @@ def test_piecewise_ids_equal_the_library(name):
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_many_texts_at_once_while_words_are_forgotten(name, monkeypatch):
+    monkeypatch.setattr(TextEncoder, "LIMIT", 300)
+    own, library = TextEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    words = ["".join(random.Random(i).choices("abcdeéT", k=6)) for i in range(3_000)]
+    texts = odd_texts(3_000, 3) + [" ".join(words[i : i + 20]) + ",\nThen" for i in range(0, 3_000, 20)]
+    random.Random(4).shuffle(texts)
+    for at in range(0, len(texts), 100):
+        part = texts[at : at + 100]
+        assert [i.tolist() for i in own.encode_all(part)] == [library.encode(t, add_special_tokens=False).ids for t in part]
+        assert len(own.known) < 1_500
+
+
+def test_packed_ids_are_handed_on_before_they_fill_memory():
+    rows = _Rows(keep_ids=True)
+    handed_on = []
+    for i in range(600):
+        rows.add(i, 0, np.zeros(4096, np.uint32), 4096, i, 0)
+        handed_on += rows.take(20_000)
+    assert len(handed_on) > 1 and max(b.nbytes for b in handed_on) < 5_000_000
+
+
 def test_segment_tree_merges_leftmost_lowest_rank_first():
     rng = random.Random(5)
     merges, made = [], [0, 1, 2]

@@ -51,7 +51,7 @@ class _Rows:
         self.held += len(kept or b"")
 
     def take(self, least: int = 1) -> Iterator[pa.RecordBatch]:
-        if self.rows and (len(self.rows) >= least or self.held > 1 << 24):
+        if self.rows and (len(self.rows) >= least or self.held > 1 << 22):
             columns = [pa.array(c, t) for c, t in zip(zip(*self.rows, strict=True), _SCHEMA.types, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=_SCHEMA)
             self.rows, self.held = [], 0
